@@ -1,7 +1,7 @@
 """Global running totals and ranks without a single-task window.
 
 A window with no partition (or one partition per class) sorts every row in
-one task. Here the ordering column is cut into ranges at approximate
+one task. Here the leading sort column is cut into ranges at approximate
 quantiles; each range is totalled, the small table of range totals gives
 each range its starting offset, and the window then runs within ranges only,
 so every task sorts about ``1 / buckets`` of the rows.
@@ -12,28 +12,30 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _BUCKET = "_range_bucket"
 
 
-def _range_buckets(df: DataFrame, order_col: str, buckets: int) -> DataFrame:
-    """Add an ascending range number for ``order_col`` (a numeric column).
+def _range_buckets(df: DataFrame, lead_col: str, buckets: int) -> DataFrame:
+    """Add an ascending range number for ``lead_col`` (a numeric column).
 
     Range edges are approximate quantiles, so a range holds about
     ``1 / buckets`` of the rows whatever the value distribution. Rows with
-    one value always share a range, and NULLs go to range -1.
+    one value always share a range; NULL and NaN go to range -1.
     """
-    probs = [i / buckets for i in range(1, buckets)]
-    edges = df.select(F.col(order_col).cast("double").alias(order_col)) \
-        .approxQuantile(order_col, probs, 1.0 / (4 * buckets)) if buckets > 1 else []
-    splits = sorted({float(e) for e in edges if e is not None})
-    splits = [float("-inf")] + [s for s in splits if s not in (float("-inf"), float("inf"))] + [float("inf")]
-    casted = df.withColumn("_order_value", F.col(order_col).cast("double"))
+    value = F.col(lead_col).cast("double")
+    edges = []
+    if buckets > 1:
+        probs = [i / buckets for i in range(1, buckets)]
+        edges = df.select(value.alias("_v")).where(~F.isnan("_v")) \
+            .approxQuantile("_v", probs, 1.0 / (4 * buckets))
+    inner = sorted({float(e) for e in edges if e is not None and abs(e) != float("inf")})
+    splits = [float("-inf")] + inner + [float("inf")]
     bucketizer = Bucketizer(splits=splits, inputCol="_order_value", outputCol=_BUCKET,
                             handleInvalid="keep")
-    out = bucketizer.transform(casted)
+    out = bucketizer.transform(df.withColumn("_order_value", value))
     nan_bucket = float(len(splits) - 1)
     return out.withColumn(
         _BUCKET,
@@ -42,32 +44,30 @@ def _range_buckets(df: DataFrame, order_col: str, buckets: int) -> DataFrame:
     ).drop("_order_value")
 
 
-def running_totals(df: DataFrame, order_cols: Sequence[str], value_cols: Sequence[str],
-                   partition_cols: Sequence[str] = (), descending: bool = False,
-                   buckets: int = 256, prefix: str = "cum_") -> DataFrame:
-    """Add ``prefix + v`` = sum of ``v`` over rows up to and including this one.
+def running_totals(df: DataFrame, lead_col: str, order: Sequence[Column],
+                   value_cols: Sequence[str], partition_cols: Sequence[str] = (),
+                   descending: bool = False, buckets: int = 256,
+                   prefix: str = "cum_") -> DataFrame:
+    """Add ``prefix + v`` = sum of ``v`` over the rows up to and including this one.
 
-    Rows are ordered by ``order_cols`` (ascending, or descending when
-    ``descending``), separately within each combination of
-    ``partition_cols``. The order must be a total order (no two rows of a
-    partition equal in all of ``order_cols``); the first order column must be
-    numeric, since it is the one cut into ranges.
+    ``order`` is the full sort specification; it must start with
+    ``lead_col`` (a numeric column), descending when ``descending``, and be a
+    total order within each combination of ``partition_cols``. NULL leads sort
+    last when descending and first otherwise.
     """
-    first = order_cols[0]
     parts = list(partition_cols)
-    ranged = _range_buckets(df, first, buckets)
+    ranged = _range_buckets(df, lead_col, buckets)
     key = F.desc(_BUCKET) if descending else F.asc(_BUCKET)
 
     totals = ranged.groupBy(*parts, _BUCKET).agg(*[F.sum(v).alias(f"_t_{v}") for v in value_cols])
     before = Window.partitionBy(*parts).orderBy(key).rowsBetween(Window.unboundedPreceding, -1)
-    # At most (partitions x buckets) rows: small enough for one task and a broadcast.
+    # At most (partitions x buckets) rows: one task and a broadcast can hold it.
     offsets = totals.select(
         *parts, _BUCKET,
-        *[F.coalesce(F.sum(f"_t_{v}").over(before), F.lit(0)).alias(f"_o_{v}") for v in value_cols],
+        *[F.coalesce(F.sum(f"_t_{v}").over(before), F.lit(0)).alias(f"_o_{v}")
+          for v in value_cols],
     )
     joined = ranged.join(F.broadcast(offsets), [*parts, _BUCKET], "left")
-
-    order = [F.desc_nulls_last(c) if descending else F.asc_nulls_last(c) for c in order_cols]
     within = Window.partitionBy(*parts, _BUCKET).orderBy(*order) \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     out = joined
@@ -76,10 +76,11 @@ def running_totals(df: DataFrame, order_cols: Sequence[str], value_cols: Sequenc
     return out.drop(_BUCKET, *[f"_o_{v}" for v in value_cols])
 
 
-def global_rank(df: DataFrame, order_cols: Sequence[str], partition_cols: Sequence[str] = (),
-                descending: bool = False, buckets: int = 256, name: str = "rank") -> DataFrame:
-    """Add a 1-based position by ``order_cols`` within each partition, computed range by range."""
+def global_rank(df: DataFrame, lead_col: str, order: Sequence[Column],
+                partition_cols: Sequence[str] = (), descending: bool = False,
+                buckets: int = 256, name: str = "position") -> DataFrame:
+    """Add a 1-based position by ``order`` within each partition, computed range by range."""
     ones = df.withColumn("_one", F.lit(1).cast("long"))
-    ranked = running_totals(ones, order_cols, ["_one"], partition_cols, descending, buckets,
-                            prefix="_cum")
+    ranked = running_totals(ones, lead_col, order, ["_one"], partition_cols, descending,
+                            buckets, prefix="_cum")
     return ranked.withColumnRenamed("_cum_one", name).drop("_one")
