@@ -140,16 +140,21 @@ def lsh_neighbours(minority: DataFrame, k: int, key: str = KEY, features: str =
                                       numHashTables=num_tables, seed=seed).fit(vec)
     hashed = (lsh.transform(vec).select("_k", "_f", F.posexplode("_h").alias("_t", "_hvec"))
               .withColumn("_hv", vector_to_array("_hvec")[0]).drop("_hvec"))
-    sizes = hashed.groupBy("_t", "_hv").agg(F.count(F.lit(1)).alias("_n"))
-    blocked = hashed.join(sizes, ["_t", "_hv"]).withColumn(
+    sizes = hashed.groupBy(F.col("_t").alias("_st"), F.col("_hv").alias("_shv")) \
+        .agg(F.count(F.lit(1)).alias("_n"))
+    blocked = hashed.join(sizes, (F.col("_t") == F.col("_st")) & (F.col("_hv") == F.col("_shv")))
+    blocked = blocked.drop("_st", "_shv").withColumn(
         "_nb", F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(block_rows))).cast("long"))
     blocked = blocked.withColumn("_b", F.pmod(F.xxhash64(F.col("_k")), F.col("_nb")))
     every = F.explode(F.sequence(F.lit(0).cast("long"), F.col("_nb") - 1))
-    queries = blocked.select("_t", "_hv", F.col("_b").alias("lb"), every.alias("rb"),
+    # Fresh aliases on both sides keep the two cogrouped inputs distinct.
+    queries = blocked.select(F.col("_t").alias("t"), F.col("_hv").alias("hv"),
+                             F.col("_b").alias("lb"), every.alias("rb"),
                              F.col("_k").alias("q_key"), F.col("_f").alias("q_features"))
-    points = blocked.select("_t", "_hv", every.alias("lb"), F.col("_b").alias("rb"),
+    points = blocked.select(F.col("_t").alias("t"), F.col("_hv").alias("hv"), every.alias("lb"),
+                            F.col("_b").alias("rb"),
                             F.col("_k").alias("p_key"), F.col("_f").alias("p_features"))
-    found = _top_k(_pairwise(queries, points, ["_t", "_hv", "lb", "rb"], k), k)
+    found = _top_k(_pairwise(queries, points, ["t", "hv", "lb", "rb"], k), k)
     total = minority.count()
     short = (minority.select(F.col(key).alias("q_key"))
              .join(found.where(F.size("neighbours") >= min(k, total - 1)), "q_key", "left_anti"))
