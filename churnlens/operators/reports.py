@@ -154,7 +154,9 @@ def risk_report(pred: DataFrame, level: str | None = None, limit: int = 200) ->
     in eight labelled columns, tier in capitals, probability as a one-decimal percentage."""
     page = customer_page(pred, level, limit, 0).select("customer_id", "position")
     rows = pred.join(page, "customer_id", "inner").orderBy("position")
-    percent = F.format_string("%.1f%%", F.col(P) * 100)
+    # Round half to even first (as Python's percent format does); the text then
+    # only prints the rounded value.
+    percent = F.format_string("%.1f%%", round_half_even(F.col(P) * 100, 1))
     values = [F.col("customer_id"), F.col("customer_city"), F.col("customer_state"), percent,
               F.upper(F.coalesce(F.col("risk_level"), F.lit("nan"))), F.col("frequency"),
               F.col("avg_review_score"), F.col("action")]

@@ -182,14 +182,20 @@ def _uniform(*parts) -> F.Column:
     return (F.pmod(F.xxhash64(*parts), F.lit(1 << 53)).cast("double") / float(1 << 53))
 
 
+EXACT_SEARCH_LIMIT = 200_000
+
+
 def smote(train: DataFrame, k: int = config.SMOTE_K, seed: int = config.SEED,
           label: str = config.LABEL_COL, key: str = KEY, features: str = "features",
-          approximate: bool = False, **lsh_options) -> DataFrame:
+          approximate: bool | None = False, exact_limit: int = EXACT_SEARCH_LIMIT,
+          **lsh_options) -> DataFrame:
     """Grow the minority class to the majority's size with interpolated synthetic rows.
 
     Output: ``customer_id`` (NULL for synthetic rows), the label, ``synthetic``
     and ``features``. Original rows are kept unchanged. Only the rows given
-    are used, so pass the training part of a split.
+    are used, so pass the training part of a split. ``approximate=None``
+    chooses: the exact search up to ``exact_limit`` minority rows (its cost
+    grows with the square of that count), hashed candidates above.
     """
     base = train.select(F.col(key).cast("string").alias(key), F.col(label).cast("int").alias(label),
                         F.col(features).cast("array<double>").alias(features))
@@ -204,6 +210,8 @@ def smote(train: DataFrame, k: int = config.SMOTE_K, seed: int = config.SEED,
     deficit = n_max - n_min
     k_eff = max(0, min(k, n_min - 1))
     minority = base.where(F.col(label) == minority_label)
+    if approximate is None:
+        approximate = n_min > exact_limit
 
     if k_eff > 0:
         neighbours = (lsh_neighbours(minority, k_eff, key, features, **lsh_options) if approximate

@@ -44,9 +44,14 @@ def modelling_split(spark: SparkSession, data_dir: str, rebuild: bool = False) -
 
 
 def oversampled_training_set(spark: SparkSession, data_dir: str, rebuild: bool = False,
-                             approximate: bool = False) -> DataFrame:
-    """The training part after SMOTE (``synthetic`` marks new rows), stored once."""
-    path = workspace(spark, data_dir, "training_lsh" if approximate else "training_smote")
+                             approximate: bool | None = None) -> DataFrame:
+    """The training part after SMOTE (``synthetic`` marks new rows), stored once.
+
+    By default the neighbour search is exact for a minority class of up to
+    ``sampling.EXACT_SEARCH_LIMIT`` rows and hashed above that.
+    """
+    kind = {None: "training_oversampled", True: "training_lsh", False: "training_smote"}
+    path = workspace(spark, data_dir, kind[approximate])
     if not rebuild:
         try:
             return spark.read.parquet(path)
@@ -67,7 +72,7 @@ def fit_setup(name: str, train_columns: DataFrame, params: Mapping | None = None
     raise ValueError(f"unknown model setup {name!r}")
 
 
-def test_scores(model: PipelineModel, test: DataFrame) -> DataFrame:
+def holdout_scores(model: PipelineModel, test: DataFrame) -> DataFrame:
     """``customer_id, is_churned, churn_probability`` for the held-out rows."""
     scored = sc.score_customers(model, test, id_cols=("customer_id", config.LABEL_COL))
     return scored.select("customer_id", config.LABEL_COL, "churn_probability")
@@ -93,7 +98,7 @@ def fit_and_register(spark: SparkSession, data_dir: str, name: str,
     train = fe.features_to_columns(oversampled_training_set(spark, data_dir, rebuild))
     test = modelling_split(spark, data_dir).where(F.col("split") == "test")
     model = fit_setup(name, train, params)
-    scored = test_scores(model, test)
+    scored = holdout_scores(model, test)
     record = tr.register_model(spark, registry_root(spark, data_dir), name, model,
                                evaluate(scored), smote=True)
     return model, record, scored
@@ -144,7 +149,7 @@ def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def smote(spark: SparkSession, data_dir: str) -> DataFrame:
-    return oversampled_training_set(spark, data_dir, rebuild=True).select(
+    return oversampled_training_set(spark, data_dir, rebuild=True, approximate=False).select(
         "customer_id", config.LABEL_COL, "synthetic", "features")
 
 

@@ -4,6 +4,7 @@ fixed scores to tiers, curves and reports."""
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from churnlens.operators import evaluation as ev
 from churnlens.operators import reports as rp
@@ -126,3 +127,24 @@ def test_reports(scored):
     assert rp.customer_lookup(pred, "nobody").count() == 0
     assert rp.filter_by_risk(pred, "medium").count() == 2
     assert rp.filter_by_risk(pred, "").count() == 8
+
+
+def test_auc_matches_exact_evaluator(scored):
+    from pyspark.ml.evaluation import BinaryClassificationEvaluator
+    from pyspark.ml.functions import array_to_vector
+
+    raw = scored.select(F.col("is_churned").cast("double").alias("label"),
+                        array_to_vector(F.array(1 - F.col("churn_probability"),
+                                                F.col("churn_probability"))).alias("raw"))
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="raw", labelCol="label",
+                                              metricName="areaUnderROC", numBins=0)
+    assert evaluator.evaluate(raw) == pytest.approx(ev.roc_auc(scored).first()["auc_roc"])
+
+
+def test_risk_report_text(scored):
+    pred = sc.decide(scored).withColumn("customer_city", F.lit("x")) \
+        .withColumn("frequency", F.lit(1)).withColumn("avg_review_score", F.lit(3.0))
+    rows = rp.risk_report(pred).collect()
+    assert list(rows[0].asDict()) == list(rp.RISK_REPORT_LABELS)
+    assert [r["Churn Prob"] for r in rows][:2] == ["90.0%", "80.0%"]
+    assert rows[-1]["Risk"] == "NAN" and rows[0]["Risk"] == "CRITICAL"
