@@ -58,11 +58,15 @@ _CAND_SCHEMA = StructType([
 ])
 
 
+def _no_candidates() -> pd.DataFrame:
+    return pd.DataFrame({c.name: pd.Series([], dtype=object) for c in _CAND_SCHEMA.fields})
+
+
 def _knn_kernel(k: int, chunk: int = 128):
     """Per group: for each query row, the k nearest point rows other than itself."""
     def run(queries: pd.DataFrame, points: pd.DataFrame) -> pd.DataFrame:
         if queries.empty or points.empty:
-            return pd.DataFrame({c.name: [] for c in _CAND_SCHEMA.fields})
+            return _no_candidates()
         p_keys = points["p_key"].to_numpy(dtype=object)
         p_mat = np.array(points["p_features"].tolist(), dtype=np.float64)
         key_rank = np.empty(len(p_keys), dtype=np.int64)
@@ -83,6 +87,8 @@ def _knn_kernel(k: int, chunk: int = 128):
                 out_n.extend(p_keys[order].tolist())
                 out_d.extend(row[order].tolist())
                 out_f.extend(p_mat[order].tolist())
+        if not out_q:
+            return _no_candidates()
         return pd.DataFrame({"q_key": out_q, "n_key": out_n, "dist": out_d, "n_features": out_f})
     return run
 
