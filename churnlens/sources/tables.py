@@ -1,9 +1,9 @@
 """Loading raw sources into stored tables, scanning them, and naming relations.
 
 ``load_raw_tables`` replaces each table's files in one overwrite per table
-and counts the rows it writes with an ``Observation`` (no second pass). A
-rerun after a stop overwrites again, so a table never holds a partial or a
-doubled load once the job has finished.
+and counts the rows written from the Parquet footers. A rerun after a stop
+overwrites again, so a table never holds a partial or a doubled load once
+the job has finished.
 """
 
 from __future__ import annotations
@@ -11,37 +11,28 @@ from __future__ import annotations
 import os
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlens import config
 from churnlens.schemas import RAW_SCHEMAS
 from churnlens.sources.raw import read_csv, read_raw
 
-# Export file names of the public marketplace data set, and the table each loads.
-CSV_MANIFEST = {
-    "olist_customers_dataset.csv": "raw_customers",
-    "olist_orders_dataset.csv": "raw_orders",
-    "olist_order_items_dataset.csv": "raw_order_items",
-    "olist_order_payments_dataset.csv": "raw_order_payments",
-    "olist_order_reviews_dataset.csv": "raw_order_reviews",
-    "olist_products_dataset.csv": "raw_products",
-    "olist_sellers_dataset.csv": "raw_sellers",
-    "olist_geolocation_dataset.csv": "raw_geolocation",
-    "product_category_name_translation.csv": "raw_product_category_name_translation",
-}
-
 # Only these sources carry free text that may hold quoted line breaks.
 MULTILINE_TABLES = {"raw_order_reviews"}
 
 
 def read_source(spark: SparkSession, source_dir: str, name: str,
                 file_format: str = "parquet",
-                manifest: Mapping[str, str] = CSV_MANIFEST) -> DataFrame:
-    """One raw source with its declared schema: ``<name>.parquet``, or its CSV export."""
+                manifest: Mapping[str, str] | None = None) -> DataFrame:
+    """One raw source with its declared schema: ``<name>.parquet``, or its CSV export.
+
+    ``manifest`` maps export file names to table names when the CSV files
+    are not simply called ``<name>.csv``.
+    """
     if file_format == "parquet":
         return read_raw(spark, source_dir, name)
-    files = [f for f, t in manifest.items() if t == name]
+    files = [f for f, t in (manifest or {}).items() if t == name]
     path = os.path.join(source_dir, files[0] if files else f"{name}.csv")
     return read_csv(spark, path, RAW_SCHEMAS[name], multiline=name in MULTILINE_TABLES)
 
@@ -53,7 +44,8 @@ def _register(spark: SparkSession, name: str, path: str) -> None:
 
 def load_raw_tables(spark: SparkSession, source_dir: str, target_root: str,
                     names: Iterable[str] = config.RAW_TABLES,
-                    file_format: str = "parquet") -> DataFrame:
+                    file_format: str = "parquet",
+                    manifest: Mapping[str, str] | None = None) -> DataFrame:
     """Load every source into a table of the same name, replacing old contents.
 
     Tables are Parquet folders under ``target_root``, registered in the
@@ -61,12 +53,12 @@ def load_raw_tables(spark: SparkSession, source_dir: str, target_root: str,
     """
     counts = []
     for name in names:
-        df = read_source(spark, source_dir, name, file_format)
-        seen = Observation(f"load_{name}")
+        df = read_source(spark, source_dir, name, file_format, manifest)
         path = f"{target_root.rstrip('/')}/{name}"
-        df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
+        df.write.mode("overwrite").parquet(path)
         _register(spark, name, path)
-        counts.append((name, int(seen.get["rows"])))
+        # Counting the written Parquet files reads only their footers.
+        counts.append((name, spark.read.parquet(path).count()))
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
