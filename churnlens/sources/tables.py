@@ -38,7 +38,18 @@ def read_source(spark: SparkSession, source_dir: str, name: str,
 
 
 def _register(spark: SparkSession, name: str, path: str) -> None:
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} USING parquet LOCATION '{path}'")
+    """Point the catalog table ``name`` at ``path`` (creating it as an external table).
+
+    An existing external table is moved to the new location; any other
+    object of that name is left alone and reported.
+    """
+    if spark.catalog.tableExists(name):
+        kind = spark.catalog.getTable(name).tableType
+        if kind != "EXTERNAL":
+            raise ValueError(f"{name} exists as a {kind.lower()} table; not replacing it")
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+    else:
+        spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{path}'")
     spark.sql(f"REFRESH TABLE {name}")
 
 

@@ -119,3 +119,10 @@ def test_database_table_query(spark, request, which):
     raw = read_raw(spark, data_dir, "raw_orders")
     assert back.count() == raw.count()
     assert back.exceptAll(raw).count() == 0
+
+
+def test_reload_elsewhere_moves_the_table(spark, sf_small, odd_dir, scratch):
+    tb.load_raw_tables(spark, odd_dir, os.path.join(scratch, "a"), ["raw_sellers"])
+    tb.load_raw_tables(spark, sf_small, os.path.join(scratch, "b"), ["raw_sellers"])
+    assert tb.read_table(spark, "raw_sellers").count() == \
+        read_raw(spark, sf_small, "raw_sellers").count()
