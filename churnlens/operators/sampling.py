@@ -99,7 +99,13 @@ def _top_k(cands: DataFrame, k: int) -> DataFrame:
     best = (cands.dropDuplicates(["q_key", "n_key"])
             .withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= k))
     return best.groupBy("q_key").agg(F.sort_array(F.collect_list(
-        F.struct("_r", "n_key", "n_features"))).alias("neighbours"))
+        F.struct("_r", "dist", "n_key", "n_features"))).alias("neighbours"))
+
+
+def _as_candidates(best: DataFrame) -> DataFrame:
+    return best.select("q_key", F.explode("neighbours").alias("n")).select(
+        "q_key", F.col("n.n_key").alias("n_key"), F.col("n.dist").alias("dist"),
+        F.col("n.n_features").alias("n_features"))
 
 
 def _pairwise(queries: DataFrame, points: DataFrame, groups: Sequence[str], k: int) -> DataFrame:
@@ -123,25 +129,12 @@ def exact_neighbours(minority: DataFrame, k: int, key: str = KEY, features: str
     return _top_k(_pairwise(queries, points, ["lb", "rb"], k), k)
 
 
-def lsh_neighbours(minority: DataFrame, k: int, key: str = KEY, features: str = "features",
-                   bucket_length: float | None = None, num_tables: int = 4, seed: int = config.SEED,
-                   block_rows: int = 2048) -> DataFrame:
-    """Approximate neighbours among rows sharing a random-projection hash bucket.
-
-    Buckets larger than ``block_rows`` are split into blocks compared pairwise,
-    so a crowded bucket becomes several bounded tasks. Rows with fewer than
-    ``k`` candidates get the exact search over all minority rows.
-    """
+def _bucket_candidates(vec: DataFrame, queries_of: DataFrame, k: int, bucket_length: float,
+                       num_tables: int, seed: int, block_rows: int) -> DataFrame:
+    """Candidates of the rows in ``queries_of`` (``_k``) among rows sharing a hash bucket."""
     from pyspark.ml.feature import BucketedRandomProjectionLSH
-    from pyspark.ml.functions import array_to_vector, vector_to_array
+    from pyspark.ml.functions import vector_to_array
 
-    vec = minority.select(F.col(key).alias("_k"), F.col(features).alias("_f"),
-                          array_to_vector(F.col(features)).alias("_v"))
-    if bucket_length is None:
-        spread = vec.select(F.sqrt(F.aggregate(F.col("_f"), F.lit(0.0),
-                                               lambda acc, x: acc + x * x)).alias("_norm")) \
-            .agg(F.stddev_pop("_norm")).first()[0] or 1.0
-        bucket_length = max(float(spread), 1e-6)
     lsh = BucketedRandomProjectionLSH(inputCol="_v", outputCol="_h", bucketLength=bucket_length,
                                       numHashTables=num_tables, seed=seed).fit(vec)
     hashed = (lsh.transform(vec).select("_k", "_f", F.posexplode("_h").alias("_t", "_hvec"))
@@ -153,34 +146,68 @@ def lsh_neighbours(minority: DataFrame, k: int, key: str = KEY, features: str =
         "_nb", F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(block_rows))).cast("long"))
     blocked = blocked.withColumn("_b", F.pmod(F.xxhash64(F.col("_k")), F.col("_nb")))
     every = F.explode(F.sequence(F.lit(0).cast("long"), F.col("_nb") - 1))
+    asking = blocked.join(queries_of.select("_k"), "_k", "left_semi")
     # Fresh aliases on both sides keep the two cogrouped inputs distinct.
-    queries = blocked.select(F.col("_t").alias("t"), F.col("_hv").alias("hv"),
-                             F.col("_b").alias("lb"), every.alias("rb"),
-                             F.col("_k").alias("q_key"), F.col("_f").alias("q_features"))
+    queries = asking.select(F.col("_t").alias("t"), F.col("_hv").alias("hv"),
+                            F.col("_b").alias("lb"), every.alias("rb"),
+                            F.col("_k").alias("q_key"), F.col("_f").alias("q_features"))
     points = blocked.select(F.col("_t").alias("t"), F.col("_hv").alias("hv"), every.alias("lb"),
                             F.col("_b").alias("rb"),
                             F.col("_k").alias("p_key"), F.col("_f").alias("p_features"))
-    found = _top_k(_pairwise(queries, points, ["t", "hv", "lb", "rb"], k), k)
+    return _pairwise(queries, points, ["t", "hv", "lb", "rb"], k)
+
+
+def lsh_neighbours(minority: DataFrame, k: int, key: str = KEY, features: str = "features",
+                   bucket_length: float | None = None, num_tables: int = 4, seed: int = config.SEED,
+                   block_rows: int = 2048, rounds: int = 4) -> DataFrame:
+    """Approximate neighbours among rows sharing a random-projection hash bucket.
+
+    Buckets larger than ``block_rows`` are split into blocks compared pairwise,
+    so a crowded bucket becomes several bounded tasks. Rows that find fewer
+    than ``k`` candidates are hashed again with buckets twice as wide, up to
+    ``rounds`` times; the few still short after that get the exact search
+    over all minority rows.
+    """
+    from pyspark.ml.functions import array_to_vector
+
     total = minority.count()
-    short = (minority.select(F.col(key).alias("q_key"))
-             .join(found.where(F.size("neighbours") >= min(k, total - 1)), "q_key", "left_anti"))
-    if short.limit(1).count() == 0:
-        return found
-    # Exact search for the rows LSH left short: those rows against every minority row.
-    short_rows = minority.join(short.withColumnRenamed("q_key", key), key, "left_semi")
-    queries = short_rows.select(F.lit(0).alias("g"), F.col(key).alias("q_key"),
-                                F.col(features).alias("q_features"))
-    points = minority.select(F.lit(0).alias("g"), F.col(key).alias("p_key"),
-                             F.col(features).alias("p_features"))
+    need = min(k, total - 1)
+    vec = minority.select(F.col(key).alias("_k"), F.col(features).alias("_f"),
+                          array_to_vector(F.col(features)).alias("_v"))
+    if bucket_length is None:
+        spread = vec.select(F.sqrt(F.aggregate(F.col("_f"), F.lit(0.0),
+                                               lambda acc, x: acc + x * x)).alias("_norm")) \
+            .agg(F.stddev_pop("_norm")).first()[0] or 1.0
+        bucket_length = max(float(spread), 1e-6)
+
+    best = None
+    short = vec.select("_k")
+    for step in range(max(1, rounds)):
+        found = _bucket_candidates(vec, short, k, bucket_length * (2 ** step), num_tables,
+                                   seed + step, block_rows)
+        merged = found if best is None else found.unionByName(_as_candidates(best))
+        # Each round's result is written to the checkpoint folder, so the next
+        # round starts from it instead of recomputing every earlier round.
+        best = _top_k(merged, k).checkpoint()
+        short = (vec.select("_k")
+                 .join(best.where(F.size("neighbours") >= need)
+                       .select(F.col("q_key").alias("_k")), "_k", "left_anti"))
+        if short.limit(1).count() == 0:
+            return best
+    # Exact search for the rows still short: those rows against every minority row.
     n_short = short.count()
     sblocks = max(1, math.ceil(n_short / block_rows))
     pblocks = max(1, math.ceil(total / block_rows))
-    queries = queries.withColumn("g", F.pmod(F.xxhash64("q_key"), F.lit(sblocks))) \
-        .withColumn("pb", F.explode(F.sequence(F.lit(0), F.lit(pblocks - 1))))
-    points = points.withColumn("pb", F.pmod(F.xxhash64("p_key"), F.lit(pblocks))) \
-        .withColumn("g", F.explode(F.sequence(F.lit(0), F.lit(sblocks - 1))))
+    queries = (vec.join(short, "_k", "left_semi")
+               .select(F.pmod(F.xxhash64("_k"), F.lit(sblocks)).alias("g"),
+                       F.explode(F.sequence(F.lit(0), F.lit(pblocks - 1))).alias("pb"),
+                       F.col("_k").alias("q_key"), F.col("_f").alias("q_features")))
+    points = vec.select(F.explode(F.sequence(F.lit(0), F.lit(sblocks - 1))).alias("g"),
+                        F.pmod(F.xxhash64("_k"), F.lit(pblocks)).alias("pb"),
+                        F.col("_k").alias("p_key"), F.col("_f").alias("p_features"))
     exact = _top_k(_pairwise(queries, points, ["g", "pb"], k), k)
-    return found.join(short, "q_key", "left_anti").unionByName(exact)
+    done = best.join(short.select(F.col("_k").alias("q_key")), "q_key", "left_anti")
+    return done.unionByName(exact)
 
 
 def _uniform(*parts) -> F.Column:
@@ -224,8 +251,8 @@ def smote(train: DataFrame, k: int = config.SMOTE_K, seed: int = config.SEED,
                       else exact_neighbours(minority, k_eff, key, features, n_rows=n_min))
     else:
         neighbours = minority.select(F.col(key).alias("q_key"),
-                                     F.array().cast("array<struct<_r:int,n_key:string,"
-                                                    "n_features:array<double>>>")
+                                     F.array().cast("array<struct<_r:int,dist:double,"
+                                                    "n_key:string,n_features:array<double>>>")
                                      .alias("neighbours"))
 
     # Share the deficit: every row makes deficit // n copies, the first

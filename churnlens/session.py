@@ -68,7 +68,8 @@ def workspace(spark: SparkSession, source: str, *parts: str) -> str:
     Outputs of different inputs never mix: the folder name carries a short
     digest of the source path.
     """
-    digest = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12]
+    where = source if "://" in source or source.startswith("file:") else os.path.abspath(source)
+    digest = hashlib.sha1(where.encode()).hexdigest()[:12]
     name = os.path.basename(os.path.normpath(source)) or "data"
     root = checkpoint_root(spark).rstrip("/")
     return "/".join([root, "churnlens", f"{name}-{digest}", *parts])

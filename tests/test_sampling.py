@@ -80,3 +80,12 @@ def test_smote_lsh_invariants(spark):
     found = sa.lsh_neighbours(minority, 5, bucket_length=8.0, num_tables=2, block_rows=16)
     assert found.count() == minority.count()
     assert found.where(F.size("neighbours") < 5).count() == 0
+
+
+def test_lsh_with_tiny_buckets_still_finds_k(spark):
+    df, _ = _points(spark)
+    minority = df.where("is_churned = 1")
+    found = sa.lsh_neighbours(minority, 5, bucket_length=0.01, num_tables=1, block_rows=16,
+                              rounds=2)
+    assert found.count() == minority.count()
+    assert found.where(F.size("neighbours") != 5).count() == 0
