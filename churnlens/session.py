@@ -24,8 +24,10 @@ def build_session(master: str | None = None, app_name: str = "churnlens",
 
     AQE re-plans joins and coalesces shuffle partitions at run time, and its
     skew-join handling splits hot keys (a seller or product holding a large
-    share of order lines). Timestamps are zone-free, so the session zone only
-    matters for text output; it is pinned to UTC.
+    share of order lines). On a cluster, give ``shuffle_partitions`` a value
+    well above the data size divided by 256 MB (AQE merges the small ones).
+    Timestamps are zone-free, so the session zone only matters for text
+    output; it is pinned to UTC.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -34,6 +36,10 @@ def build_session(master: str | None = None, app_name: str = "churnlens",
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
+        # Shuffle partitions are coalesced to about this size at run time, and
+        # files are split into scan tasks of about the same size.
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+        "spark.sql.files.maxPartitionBytes": "256m",
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.ui.enabled": "false",
