@@ -1,10 +1,14 @@
 """Global running totals and ranks without a single-task window.
 
 A window with no partition (or one partition per class) sorts every row in
-one task. Here the leading sort column is cut into ranges at approximate
-quantiles; each range is totalled, the small table of range totals gives
-each range its starting offset, and the window then runs within ranges only,
-so every task sorts about ``1 / buckets`` of the rows.
+one task. Both helpers here cut the ordering into ranges, total each range,
+and give each range its starting offset from the small table of range
+totals, so every task sorts only its own range.
+
+``running_totals`` cuts at approximate quantiles of a numeric leading column
+whose values are distinct (for example scores after grouping by score).
+``global_rank`` range-partitions on the whole sort key, which also splits
+long runs of equal leading values.
 """
 
 from __future__ import annotations
@@ -76,11 +80,41 @@ def running_totals(df: DataFrame, lead_col: str, order: Sequence[Column],
     return out.drop(_BUCKET, *[f"_o_{v}" for v in value_cols])
 
 
-def global_rank(df: DataFrame, lead_col: str, order: Sequence[Column],
-                partition_cols: Sequence[str] = (), descending: bool = False,
-                buckets: int = 256, name: str = "position") -> DataFrame:
-    """Add a 1-based position by ``order`` within each partition, computed range by range."""
-    ones = df.withColumn("_one", F.lit(1).cast("long"))
-    ranked = running_totals(ones, lead_col, order, ["_one"], partition_cols, descending,
-                            buckets, prefix="_cum")
-    return ranked.withColumnRenamed("_cum_one", name).drop("_one")
+def global_rank(df: DataFrame, order: Sequence[Column], partition_cols: Sequence[str] = (),
+                name: str = "position", ranges: int | None = None) -> DataFrame:
+    """Add a 1-based position by ``order`` (a total order) within each ``partition_cols`` group.
+
+    Rows are range-partitioned on the whole sort key, so equal leading
+    values (many customers with one score) are still split between tasks by
+    the tie-breaking columns. Each range is sorted and numbered as it is
+    written to the checkpoint folder; the small table of rows per range then
+    gives every range its offset. Counting and numbering read the same
+    written rows, so a retried task cannot make them disagree.
+    """
+    spark = df.sparkSession
+    n = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parts = list(partition_cols)
+    sort_key = [F.asc(c) for c in parts] + list(order)
+    numbered = (df.repartitionByRange(n, *sort_key).sortWithinPartitions(*sort_key)
+                .withColumn("_mid", F.monotonically_increasing_id())
+                .withColumn("_pid", F.shiftright("_mid", 33))
+                .withColumn("_local", F.col("_mid") - F.shiftleft("_pid", 33))
+                .checkpoint())
+    counts = numbered.groupBy("_pid", *parts).agg(F.count(F.lit(1)).alias("_n"))
+    # At most (ranges x groups) rows: one task and a broadcast hold it.
+    earlier_ranges = Window.partitionBy(*parts).orderBy("_pid") \
+        .rowsBetween(Window.unboundedPreceding, -1)
+    skip = F.lit(0)
+    if parts:
+        # Rows of earlier groups that share the range come first in it.
+        earlier_groups = Window.partitionBy("_pid").orderBy(*[F.asc(c) for c in parts]) \
+            .rowsBetween(Window.unboundedPreceding, -1)
+        skip = F.coalesce(F.sum("_n").over(earlier_groups), F.lit(0))
+    offsets = counts.select(
+        "_pid", *parts,
+        F.coalesce(F.sum("_n").over(earlier_ranges), F.lit(0)).alias("_offset"),
+        skip.cast("long").alias("_skip"))
+    joined = numbered.join(F.broadcast(offsets), ["_pid", *parts], "left")
+    position = F.col("_offset") + (F.col("_local") - F.col("_skip")) + 1
+    return joined.withColumn(name, position.cast("long")).drop(
+        "_mid", "_pid", "_local", "_offset", "_skip")

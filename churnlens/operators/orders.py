@@ -28,17 +28,17 @@ def item_categories(stg_items: DataFrame, stg_products: DataFrame) -> DataFrame:
 def item_total_aggs() -> list[Column]:
     """Aggregates of one order's lines (repeated lines count each time).
 
-    Distinct counts use the size of a collected set: an order has few lines,
-    and this keeps one aggregation instead of the row expansion Spark plans
-    for several ``count(DISTINCT ...)`` at once.
+    Distinct counts stay ``count(DISTINCT ...)``: Spark first aggregates by
+    order and value, so even an order with a huge number of lines is never
+    gathered into one set.
     """
     return [
         F.count("order_item_id").alias("item_count"),
         F.sum("price").alias("total_price"),
         F.sum("freight_value").alias("total_freight"),
         F.sum("total_item_value").alias("order_value"),
-        F.size(F.collect_set("product_id")).cast("bigint").alias("distinct_products"),
-        F.size(F.collect_set("seller_id")).cast("bigint").alias("distinct_sellers"),
+        F.count_distinct("product_id").alias("distinct_products"),
+        F.count_distinct("seller_id").alias("distinct_sellers"),
     ]
 
 

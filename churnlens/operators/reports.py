@@ -30,7 +30,7 @@ def _number(df: DataFrame, order=None, start: int = 0, name: str = "position") -
 
 def rank_by_risk(pred: DataFrame) -> DataFrame:
     """Every prediction with its position by probability (highest first, ties by id)."""
-    ranked = global_rank(pred.select("customer_id", P), P, by_risk(), descending=True)
+    ranked = global_rank(pred.select("customer_id", P), by_risk())
     return ranked.select(F.col("position").cast("bigint"), "customer_id", P)
 
 

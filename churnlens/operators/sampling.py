@@ -42,7 +42,7 @@ def stratified_split(df: DataFrame, test: float = config.TEST_FRACTION, seed: in
     hashed = df.withColumn("_h", F.xxhash64(F.lit(seed), F.col(key)))
     sizes = hashed.groupBy(label).agg(
         F.round(F.count(F.lit(1)) * F.lit(test)).cast("long").alias("_n_test"))
-    ranked = global_rank(hashed, "_h", [F.asc("_h"), F.asc(key)], partition_cols=[label],
+    ranked = global_rank(hashed, [F.asc("_h"), F.asc(key)], partition_cols=[label],
                          name="_pos")
     # One row per class: a bounded broadcast.
     out = ranked.join(F.broadcast(sizes), label, "left")
@@ -260,7 +260,7 @@ def smote(train: DataFrame, k: int = config.SMOTE_K, seed: int = config.SEED,
     share, extra = divmod(deficit, n_min)
     ranked = global_rank(minority.withColumn("_h", F.xxhash64(F.lit(seed), F.lit("share"),
                                                               F.col(key))),
-                         "_h", [F.asc("_h"), F.asc(key)], name="_pos")
+                         [F.asc("_h"), F.asc(key)], name="_pos")
     copies = ranked.withColumn("_copies", F.lit(share) + F.when(F.col("_pos") <= extra, 1)
                                .otherwise(0)).where(F.col("_copies") > 0)
     rows = (copies.join(neighbours.withColumnRenamed("q_key", key), key, "left")

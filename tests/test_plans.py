@@ -40,16 +40,29 @@ def test_unused_rollups_are_not_read(spark, sf_small):
     assert "raw_order_items" not in text and "raw_order_payments" not in text
 
 
-def test_rank_windows_are_partitioned(spark):
+def test_rank_has_no_window_over_rows(spark):
     rows = [(f"c{i:04d}", (i * 37 % 101) / 100.0) for i in range(500)]
     pred = sc.decide(spark.createDataFrame(rows, "customer_id string, churn_probability double"))
     text = plan_text(rp.rank_by_risk(pred))
     windows = re.findall(r"\(\d+\) Window\n(?:.*\n){0,3}?Arguments: \[(.*)\]", text)
-    assert windows
-    # The only window without a partition key runs over the per-range totals.
-    unpartitioned = [w for w in windows if "_range_bucket" not in w]
-    assert len(unpartitioned) <= 1
+    # Windows run only over the small table of rows per range.
+    assert all("_n" in w for w in windows)
     ranked = [r.customer_id for r in rp.rank_by_risk(pred).orderBy("position").collect()]
     expected = [r.customer_id for r in pred.orderBy(F.desc("churn_probability"),
                                                     "customer_id").collect()]
     assert ranked == expected
+
+
+def test_rank_with_long_ties_and_groups(spark):
+    from churnlens.functions.ranking import global_rank
+
+    # Made-up rows: most share one score, so ties are broken by id across ranges.
+    rows = [(f"k{i:05d}", 0.5 if i % 10 else i / 1000.0, i % 3) for i in range(3000)]
+    df = spark.createDataFrame(rows, "customer_id string, p double, g int")
+    ranked = global_rank(df, [F.desc("p"), F.asc("customer_id")], partition_cols=["g"],
+                         ranges=7)
+    got = {(r.g, r.customer_id): r.position for r in ranked.collect()}
+    for g in range(3):
+        members = sorted((r for r in rows if r[2] == g), key=lambda r: (-r[1], r[0]))
+        for pos, r in enumerate(members, start=1):
+            assert got[(g, r[0])] == pos
