@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlens import config
+from churnlens.sources.stored import read_committed
 
 VECTOR = "feature_vector"
 WEIGHT = "row_weight"
@@ -104,10 +105,8 @@ def _runs_path(root: str) -> str:
 
 
 def registered_runs(spark: SparkSession, root: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(_runs_path(root))
-    except Exception:  # no run recorded yet
-        return None
+    """Every recorded run, or None before the first."""
+    return read_committed(spark, _runs_path(root))
 
 
 def latest_version(spark: SparkSession, root: str, name: str) -> Mapping | None:

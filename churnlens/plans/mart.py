@@ -17,6 +17,7 @@ from churnlens.operators import orders as ords
 from churnlens.operators import staging as stg
 from churnlens.session import workspace
 from churnlens.sources.raw import read_raw
+from churnlens.sources.stored import read_committed
 
 
 @dataclass
@@ -80,10 +81,9 @@ def load_customer_mart(spark: SparkSession, data_dir: str, rebuild: bool = False
     """The stored mart of ``data_dir``, building it first when absent (or when asked)."""
     path = mart_path(spark, data_dir)
     if not rebuild:
-        try:
-            return spark.read.parquet(path)
-        except Exception:  # absent or unreadable: build it
-            pass
+        stored = read_committed(spark, path)
+        if stored is not None:
+            return stored
     write_customer_mart(spark, data_dir, path)
     return spark.read.parquet(path)
 

@@ -18,6 +18,7 @@ from churnlens.plans.mart import load_customer_mart
 from churnlens.plans.train import latest_model
 from churnlens.session import workspace
 from churnlens.sources import exports
+from churnlens.sources.stored import read_committed
 
 
 def predictions_path(spark: SparkSession, data_dir: str) -> str:
@@ -52,10 +53,8 @@ def batch_predict(spark: SparkSession, data_dir: str, model_name: str = config.B
 
 def load_or_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored predictions of ``data_dir``; scored first when there are none."""
-    try:
-        return spark.read.parquet(predictions_path(spark, data_dir))
-    except Exception:  # not scored yet
-        return batch_predict(spark, data_dir)
+    stored = read_committed(spark, predictions_path(spark, data_dir))
+    return stored if stored is not None else batch_predict(spark, data_dir)
 
 
 def score_customers(spark: SparkSession, data_dir: str) -> DataFrame:

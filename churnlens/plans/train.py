@@ -22,6 +22,7 @@ from churnlens.operators import scoring as sc
 from churnlens.operators import training as tr
 from churnlens.plans.mart import load_customer_mart
 from churnlens.session import workspace
+from churnlens.sources.stored import read_committed
 
 SETUPS = (config.WEIGHTED_MODEL, config.BALANCED_MODEL)
 
@@ -34,10 +35,9 @@ def modelling_split(spark: SparkSession, data_dir: str, rebuild: bool = False) -
     """The modelling table with its seeded stratified ``split``, stored once."""
     path = workspace(spark, data_dir, "modelling_split")
     if not rebuild:
-        try:
-            return spark.read.parquet(path)
-        except Exception:  # not written yet
-            pass
+        stored = read_committed(spark, path)
+        if stored is not None:
+            return stored
     table = fe.prepare_features(load_customer_mart(spark, data_dir))
     sa.stratified_split(table).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
@@ -53,10 +53,9 @@ def oversampled_training_set(spark: SparkSession, data_dir: str, rebuild: bool =
     kind = {None: "training_oversampled", True: "training_lsh", False: "training_smote"}
     path = workspace(spark, data_dir, kind[approximate])
     if not rebuild:
-        try:
-            return spark.read.parquet(path)
-        except Exception:  # not written yet
-            pass
+        stored = read_committed(spark, path)
+        if stored is not None:
+            return stored
     train = modelling_split(spark, data_dir, rebuild).where(F.col("split") == "train")
     sa.smote(train, approximate=approximate).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)

@@ -126,3 +126,14 @@ def test_reload_elsewhere_moves_the_table(spark, sf_small, odd_dir, scratch):
     tb.load_raw_tables(spark, sf_small, os.path.join(scratch, "b"), ["raw_sellers"])
     assert tb.read_table(spark, "raw_sellers").count() == \
         read_raw(spark, sf_small, "raw_sellers").count()
+
+
+def test_unfinished_output_is_not_reused(spark, scratch):
+    from churnlens.sources.stored import read_committed
+
+    path = os.path.join(scratch, "half")
+    spark.range(5).write.parquet(path)
+    assert read_committed(spark, path).count() == 5
+    os.remove(os.path.join(path, "_SUCCESS"))
+    assert read_committed(spark, path) is None
+    assert read_committed(spark, os.path.join(scratch, "never")) is None
