@@ -30,17 +30,23 @@ def predictions_csv_path(spark: SparkSession, data_dir: str) -> str:
 
 
 def score_all(spark: SparkSession, data_dir: str, model_name: str = config.BALANCED_MODEL,
-              threshold: float = config.DEFAULT_THRESHOLD) -> DataFrame:
-    """Predictions for every mart customer (lazy): the 14 prediction columns."""
+              threshold: float | str = config.DEFAULT_THRESHOLD) -> DataFrame:
+    """Predictions for every mart customer (lazy): the 14 prediction columns.
+
+    ``threshold="tuned"`` uses the F1-tuned threshold recorded with the model
+    version instead of the fixed one.
+    """
     mart = load_customer_mart(spark, data_dir)
-    model, _ = latest_model(spark, data_dir, model_name)
+    model, record = latest_model(spark, data_dir, model_name)
+    if threshold == "tuned":
+        threshold = record.get("best_threshold") or config.DEFAULT_THRESHOLD
     scored = sc.score_customers(model, fe.prepare_features(mart))
     decided = sc.decide(scored, threshold)
     return sc.enrich_predictions(decided, mart).select(*sc.PREDICTION_COLUMNS)
 
 
 def batch_predict(spark: SparkSession, data_dir: str, model_name: str = config.BALANCED_MODEL,
-                  threshold: float = config.DEFAULT_THRESHOLD) -> DataFrame:
+                  threshold: float | str = config.DEFAULT_THRESHOLD) -> DataFrame:
     """Score, write the predictions highest risk first (replacing older ones) and read them back."""
     path = predictions_path(spark, data_dir)
     pred = score_all(spark, data_dir, model_name, threshold)
