@@ -46,6 +46,14 @@ def highest_risk_customer(pred: DataFrame) -> DataFrame:
     return pred.orderBy(*by_risk()).limit(1).select("customer_id", P)
 
 
+def tier_choice(choice: str | None) -> str | None:
+    """A tier picked in a user interface: 'All' or nothing means every tier,
+    anything else is matched in lower case ('High' selects 'high')."""
+    if choice is None or choice.strip() == "" or choice.strip().lower() == "all":
+        return None
+    return choice.lower()
+
+
 def filter_by_risk(pred: DataFrame, level: str | None = None) -> DataFrame:
     """Rows of one tier (exact text); no tier, or an empty one, keeps every row."""
     rows = pred if not level else pred.where(F.col("risk_level") == F.lit(level))
@@ -80,7 +88,8 @@ def risk_distribution(pred: DataFrame) -> DataFrame:
               .agg(F.count(F.lit(1)).alias("customers")))
     # One row per tier: a window over all of them is a handful of rows.
     share = F.col("customers") / F.sum("customers").over(Window.partitionBy())
-    return counts.select("risk_level", "customers", share.alias("share"))
+    return (counts.select("risk_level", "customers", share.alias("share"))
+            .orderBy(F.desc("customers"), "risk_level"))
 
 
 def churn_overview(pred: DataFrame) -> DataFrame:
@@ -149,10 +158,11 @@ RISK_REPORT_LABELS = ("Customer ID", "City", "State", "Churn Prob", "Risk", "Ord
                       "Avg Review", "Recommended Action")
 
 
-def risk_report(pred: DataFrame, level: str | None = None, limit: int = 200) -> DataFrame:
-    """The risk table as shown to people: the top ``limit`` rows of one tier (or all)
-    in eight labelled columns, tier in capitals, probability as a one-decimal percentage."""
-    page = customer_page(pred, level, limit, 0).select("customer_id", "position")
+def risk_report(pred: DataFrame, choice: str | None = None, limit: int = 200) -> DataFrame:
+    """The risk table as shown to people: the top ``limit`` rows of the chosen tier
+    (see ``tier_choice``) in eight labelled columns, tier in capitals, probability
+    as a one-decimal percentage."""
+    page = customer_page(pred, tier_choice(choice), limit, 0).select("customer_id", "position")
     rows = pred.join(page, "customer_id", "inner").orderBy("position")
     # Round half to even first (as Python's percent format does); the text then
     # only prints the rounded value.

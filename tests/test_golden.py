@@ -148,3 +148,11 @@ def test_risk_report_text(scored):
     assert list(rows[0].asDict()) == list(rp.RISK_REPORT_LABELS)
     assert [r["Churn Prob"] for r in rows][:2] == ["90.0%", "80.0%"]
     assert rows[-1]["Risk"] == "NAN" and rows[0]["Risk"] == "CRITICAL"
+
+
+def test_tier_choice_from_a_menu(scored):
+    pred = sc.decide(scored).withColumn("customer_city", F.lit("x")) \
+        .withColumn("frequency", F.lit(1)).withColumn("avg_review_score", F.lit(3.0))
+    assert rp.tier_choice("All") is None and rp.tier_choice("") is None
+    assert rp.risk_report(pred, "Medium").count() == 2
+    assert rp.risk_report(pred, "All").count() == 8

@@ -89,3 +89,14 @@ def test_lsh_with_tiny_buckets_still_finds_k(spark):
                               rounds=2)
     assert found.count() == minority.count()
     assert found.where(F.size("neighbours") != 5).count() == 0
+
+
+def test_lsh_recovers_most_exact_neighbours(spark):
+    df, _ = _points(spark, n=300, dims=3, seed=11)
+    minority = df.where("is_churned = 1")
+    exact = {r.q_key: {n.n_key for n in r.neighbours}
+             for r in sa.exact_neighbours(minority, 5).collect()}
+    approx = {r.q_key: {n.n_key for n in r.neighbours}
+              for r in sa.lsh_neighbours(minority, 5, bucket_length=6.0, num_tables=4).collect()}
+    shared = sum(len(exact[k] & approx[k]) for k in exact)
+    assert shared / (5 * len(exact)) > 0.5
