@@ -164,3 +164,12 @@ def label_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prepare_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return fe.prepare_features(load_customer_mart(spark, data_dir))
+
+
+def model_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every registered model version with its metrics, newest first (training first if none)."""
+    runs = tr.registered_runs(spark, registry_root(spark, data_dir))
+    if runs is None:
+        train_churn_models(spark, data_dir)
+        runs = tr.registered_runs(spark, registry_root(spark, data_dir))
+    return runs.select(*tr.RUN_COLUMNS).orderBy(F.desc("trained_at"), "model")
