@@ -9,7 +9,6 @@ metrics plan: Catalyst removes the rollup joins a measure does not read, so
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from churnlens.operators import customers as cust
 from churnlens.operators import orders as ords
