@@ -149,13 +149,18 @@ def customer_metrics(om: DataFrame, ref: DataFrame, key: str = "customer_id",
 
 
 def customer_mart(stg_customers: DataFrame, om: DataFrame, ref: DataFrame | None = None,
-                  churn_days: int = config.CHURN_DAYS) -> DataFrame:
+                  churn_days: int = config.CHURN_DAYS, key: str = "customer_id") -> DataFrame:
     """The 29-column customer mart, one row per known customer with a valid order.
 
     Customers without a valid order, and orders of unknown customers, drop
     out in the inner join. Grouping is by ``customer_id``: several accounts of
-    one person stay separate (see ``customer_mart_by_person``).
+    one person stay separate; ``key="customer_unique_id"`` groups by person
+    instead (see ``customer_mart_by_person``).
     """
+    if key == "customer_unique_id":
+        return customer_mart_by_person(stg_customers, om, ref, churn_days)
+    if key != "customer_id":
+        raise ValueError(f"unknown customer key {key!r}")
     ref = ref if ref is not None else reference_date(om)
     metrics = customer_metrics(om, ref, "customer_id", churn_days)
     customers = stg_customers.select("customer_id", "customer_unique_id", "customer_city",

@@ -73,9 +73,14 @@ def load_raw_tables(spark: SparkSession, source_dir: str, target_root: str,
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
-def read_table(spark: SparkSession, name: str) -> DataFrame:
-    """Scan a whole stored table by name (file splits are read in parallel)."""
-    return spark.table(name)
+def read_table(spark: SparkSession, name: str, url: str | None = None,
+               partition_column: str | None = None, num_partitions: int = 1) -> DataFrame:
+    """Scan a whole stored table by name (file splits are read in parallel), or a
+    database table over JDBC, optionally as parallel ranges of a numeric column."""
+    if url is None:
+        return spark.table(name)
+    from churnlens.sources.jdbc import read_jdbc
+    return read_jdbc(spark, url, name, partition_column, num_partitions)
 
 
 def register_views(views: Mapping[str, DataFrame]) -> DataFrame:

@@ -156,3 +156,14 @@ def test_tier_choice_from_a_menu(scored):
     assert rp.tier_choice("All") is None and rp.tier_choice("") is None
     assert rp.risk_report(pred, "Medium").count() == 2
     assert rp.risk_report(pred, "All").count() == 8
+
+
+def test_mart_by_person_key(spark, golden_dir):
+    from churnlens.operators import customers as cust
+    s = mart.stage_all(spark, golden_dir)
+    by_person = cust.customer_mart(s.stg_customers, mart.order_metrics_of(s),
+                                   key="customer_unique_id")
+    rows = {r.customer_unique_id: r for r in by_person.collect()}
+    assert set(rows) == {"u1", "u2"}
+    assert rows["u2"].frequency == 2 and rows["u2"].recency_days == 90
+    assert rows["u2"].customer_city == "beta"
