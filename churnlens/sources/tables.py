@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,21 +57,29 @@ def _register(spark: SparkSession, name: str, path: str) -> None:
 def load_raw_tables(spark: SparkSession, source_dir: str, target_root: str,
                     names: Iterable[str] = config.RAW_TABLES,
                     file_format: str = "parquet",
-                    manifest: Mapping[str, str] | None = None) -> DataFrame:
+                    manifest: Mapping[str, str] | None = None, parallel: int = 4) -> DataFrame:
     """Load every source into a table of the same name, replacing old contents.
 
     Tables are Parquet folders under ``target_root``, registered in the
     session catalog. Returns ``table_name, row_count`` (rows written).
     """
-    counts = []
-    for name in names:
+    names = list(names)
+    paths = {name: f"{target_root.rstrip('/')}/{name}" for name in names}
+
+    def load(name: str) -> int:
         df = read_source(spark, source_dir, name, file_format, manifest)
-        path = f"{target_root.rstrip('/')}/{name}"
-        df.write.mode("overwrite").parquet(path)
-        _register(spark, name, path)
+        df.write.mode("overwrite").parquet(paths[name])
         # Counting the written Parquet files reads only their footers.
-        counts.append((name, spark.read.parquet(path).count()))
-    return spark.createDataFrame(counts, "table_name string, row_count bigint")
+        return spark.read.parquet(paths[name]).count()
+
+    # Tables load as concurrent jobs: a small table never leaves the cluster idle
+    # while it waits for a large one.
+    with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(names)))) as pool:
+        rows = dict(zip(names, pool.map(load, names)))
+    for name in names:
+        _register(spark, name, paths[name])
+    return spark.createDataFrame([(n, rows[n]) for n in names],
+                                 "table_name string, row_count bigint")
 
 
 def read_table(spark: SparkSession, name: str, url: str | None = None,
