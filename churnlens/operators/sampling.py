@@ -74,19 +74,21 @@ def _knn_kernel(k: int, chunk: int = 128):
         q_keys = queries["q_key"].to_numpy(dtype=object)
         q_mat = np.array(queries["q_features"].tolist(), dtype=np.float64)
         out_q, out_n, out_d, out_f = [], [], [], []
+        p_str = p_keys.astype(str)
         for start in range(0, len(q_keys), chunk):
             block = q_mat[start:start + chunk]
             d = np.sqrt(((block[:, None, :] - p_mat[None, :, :]) ** 2).sum(axis=2))
-            for j in range(block.shape[0]):
-                qk = q_keys[start + j]
-                row = d[j].copy()
-                row[p_keys == qk] = np.inf
-                order = np.lexsort((key_rank, row))[:k]
-                order = order[np.isfinite(row[order])]
-                out_q.extend([qk] * len(order))
-                out_n.extend(p_keys[order].tolist())
-                out_d.extend(row[order].tolist())
-                out_f.extend(p_mat[order].tolist())
+            d[q_keys[start:start + chunk].astype(str)[:, None] == p_str[None, :]] = np.inf
+            # Nearest first, ties by key: sort each row by (distance, key rank).
+            ranks = np.broadcast_to(key_rank, d.shape)
+            order = np.lexsort((ranks, d), axis=-1)[:, :k]
+            near = np.take_along_axis(d, order, axis=1)
+            rows, cols = np.nonzero(np.isfinite(near))
+            picked = order[rows, cols]
+            out_q.extend(q_keys[start + rows].tolist())
+            out_n.extend(p_keys[picked].tolist())
+            out_d.extend(near[rows, cols].tolist())
+            out_f.extend(p_mat[picked].tolist())
         if not out_q:
             return _no_candidates()
         return pd.DataFrame({"q_key": out_q, "n_key": out_n, "dist": out_d, "n_features": out_f})
@@ -108,9 +110,28 @@ def _as_candidates(best: DataFrame) -> DataFrame:
         F.col("n.n_features").alias("n_features"))
 
 
-def _pairwise(queries: DataFrame, points: DataFrame, groups: Sequence[str], k: int) -> DataFrame:
+def _pairwise(queries: DataFrame, points: DataFrame, groups: Sequence[str], k: int,
+              partitions: int | None = None) -> DataFrame:
+    """Nearest candidates per group of queries and points.
+
+    Both sides are hash-partitioned on the group keys into ``partitions``
+    parts first. The distance work is compute-bound, and an explicit count
+    keeps adaptive execution from merging a small input into one task; the
+    cogroup then needs no further shuffle.
+    """
+    spark = queries.sparkSession
+    n = partitions or max(spark.sparkContext.defaultParallelism,
+                          int(spark.conf.get("spark.sql.shuffle.partitions")))
     kernel = _knn_kernel(k)
-    return (queries.groupBy(*groups).cogroup(points.groupBy(*groups))
+    # Group keys must hash alike on both sides: give them one type.
+    for g in groups:
+        kinds = {queries.schema[g].dataType.typeName(), points.schema[g].dataType.typeName()}
+        common = "double" if kinds & {"double", "float"} else "long"
+        queries = queries.withColumn(g, F.col(g).cast(common))
+        points = points.withColumn(g, F.col(g).cast(common))
+    left = queries.repartition(n, *groups)
+    right = points.repartition(n, *groups)
+    return (left.groupBy(*groups).cogroup(right.groupBy(*groups))
             .applyInPandas(lambda q, p: kernel(q, p), schema=_CAND_SCHEMA))
 
 
@@ -118,7 +139,10 @@ def exact_neighbours(minority: DataFrame, k: int, key: str = KEY, features: str
                      block_rows: int = 2048, n_rows: int | None = None) -> DataFrame:
     """``q_key, neighbours`` (up to k nearest other rows, nearest first) by exact search."""
     n_rows = n_rows if n_rows is not None else minority.count()
-    blocks = max(1, math.ceil(n_rows / block_rows))
+    # Enough blocks that the block pairs keep every core busy.
+    cores = minority.sparkSession.sparkContext.defaultParallelism
+    blocks = max(1, math.ceil(n_rows / block_rows), min(math.ceil(math.sqrt(cores)),
+                                                        math.ceil(n_rows / 64)))
     base = minority.select(F.col(key).alias("_k"), F.col(features).alias("_f"),
                            F.pmod(F.xxhash64(F.col(key)), F.lit(blocks)).alias("_b"))
     every = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
@@ -126,7 +150,10 @@ def exact_neighbours(minority: DataFrame, k: int, key: str = KEY, features: str
                           F.col("_k").alias("q_key"), F.col("_f").alias("q_features"))
     points = base.select(every.alias("lb"), F.col("_b").alias("rb"),
                          F.col("_k").alias("p_key"), F.col("_f").alias("p_features"))
-    return _top_k(_pairwise(queries, points, ["lb", "rb"], k), k)
+    cores = minority.sparkSession.sparkContext.defaultParallelism
+    pairs = _pairwise(queries, points, ["lb", "rb"], k, partitions=min(blocks * blocks,
+                                                                      max(cores, 1) * 4))
+    return _top_k(pairs, k)
 
 
 def _bucket_candidates(vec: DataFrame, queries_of: DataFrame, k: int, bucket_length: float,
