@@ -167,3 +167,38 @@ def test_mart_by_person_key(spark, golden_dir):
     assert set(rows) == {"u1", "u2"}
     assert rows["u2"].frequency == 2 and rows["u2"].recency_days == 90
     assert rows["u2"].customer_city == "beta"
+
+
+def test_golden_tree_reasons_and_records(spark, golden_dir):
+    from churnlens import config
+    from churnlens.operators import explain as ex
+    from churnlens.operators import features as fe
+    from churnlens.operators import treeshap as ts
+    from tests.test_treeshap import golden_tree
+
+    table = fe.prepare_features(mart.build_customer_mart(spark, golden_dir))
+    shap = ts.shap_values(table, golden_tree()).cache()
+    reasons = {r.customer_id: (r.top_reason, r.action) for r in ex.reason_action(shap).collect()}
+    assert reasons["c1"] == ("avg_freight", config.REASON_DEFAULT_ACTION)
+    assert reasons["c2"][0] == "frequency" and reasons["c3"][0] == "frequency"
+    importance = {r.features: r.importance for r in ex.global_importance(shap).collect()}
+    assert importance["avg_freight"] == pytest.approx(0.9375)
+    assert importance["late_delivery_count"] == pytest.approx(0.3125)
+    scores = spark.createDataFrame([("c1", 0.88079708), ("c2", 0.26894142), ("c3", 0.26894142)],
+                                   "customer_id string, churn_probability double")
+    records = {r.customer_id: r for r in ex.explanation_record(scores, shap).collect()}
+    c1 = records["c1"]
+    assert c1.churn_probability == 0.8808 and c1.is_churned_pred == 1
+    assert [d.feature for d in c1.shap_details][:2] == ["avg_freight", "late_delivery_count"]
+    assert len(c1.shap_details) == len(config.FEATURE_COLS)
+    stay = ex.top_stay_reasons(shap).where("customer_id = 'c2'").orderBy("rank").collect()
+    assert [r.feature for r in stay] == ["avg_freight", "late_delivery_count"]
+
+
+def test_stats_summary_record(spark, scored):
+    importance = spark.createDataFrame([("frequency", 0.5), ("avg_freight", 0.9)],
+                                       "features string, importance double")
+    row = rp.stats_summary(sc.decide(scored), importance).first()
+    assert row.total_customers == 8 and row.churn_rate == 0.75
+    assert row.by_risk_level["nan"] == 1 and row.churn_rate_by_state["RJ"] == 1.0
+    assert [f.features for f in row.top_features] == ["avg_freight", "frequency"]
