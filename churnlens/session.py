@@ -40,6 +40,9 @@ def build_session(master: str | None = None, app_name: str = "churnlens",
         # files are split into scan tasks of about the same size.
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
         "spark.sql.files.maxPartitionBytes": "256m",
+        # Checkpoints written to cut lineage (rankings, hashed SMOTE rounds) are
+        # deleted once nothing refers to them any more.
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.ui.enabled": "false",
