@@ -21,8 +21,10 @@ from churnlens.functions.expressions import ratio, whole_days
 def reference_date(om: DataFrame, as_of: dt.datetime | None = None) -> DataFrame:
     """One row: the latest purchase among valid orders, or ``as_of`` when given."""
     if as_of is not None:
+        # Through text, so the wall-clock time is kept whatever the time zones.
+        text = as_of.strftime("%Y-%m-%d %H:%M:%S.%f")
         return om.sparkSession.range(1).select(
-            F.lit(as_of).cast("timestamp_ntz").alias("reference_date"))
+            F.lit(text).cast("timestamp_ntz").alias("reference_date"))
     return om.agg(F.max("purchased_at").alias("reference_date"))
 
 

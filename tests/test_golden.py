@@ -202,3 +202,13 @@ def test_stats_summary_record(spark, scored):
     assert row.total_customers == 8 and row.churn_rate == 0.75
     assert row.by_risk_level["nan"] == 1 and row.churn_rate_by_state["RJ"] == 1.0
     assert [f.features for f in row.top_features] == ["avg_freight", "frequency"]
+
+
+def test_reference_date_as_of(spark, golden_dir):
+    import datetime as dt
+
+    from churnlens.operators import customers as cust
+    s = mart.stage_all(spark, golden_dir)
+    when = dt.datetime(2018, 12, 31, 23, 30)
+    assert cust.reference_date(s.stg_orders, when).first()[0] == when
+    assert cust.reference_date(s.stg_orders).first()[0] == dt.datetime(2018, 9, 1, 12, 0)
