@@ -2,7 +2,9 @@
 
 Each function is a narrow projection (no shuffle) except ``stage_products``,
 which joins the category translation. The translation table has one row per
-category key, a bounded dictionary, so it is broadcast.
+category key; it is left to Spark's size check (the broadcast threshold on
+its measured size), which broadcasts a small dictionary and shuffles a
+large one.
 """
 
 from __future__ import annotations
@@ -84,7 +86,7 @@ def stage_products(raw_products: DataFrame, translation: DataFrame) -> DataFrame
     form matter). The two misspelt length columns get correct names.
     """
     names = translation.select("product_category_name", "product_category_name_english")
-    joined = raw_products.join(F.broadcast(names), "product_category_name", "left")
+    joined = raw_products.join(names, "product_category_name", "left")
     return joined.select(
         "product_id",
         F.coalesce(F.col("product_category_name_english"), F.lit("unknown")).alias("category"),
