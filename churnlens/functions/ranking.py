@@ -84,18 +84,21 @@ def global_rank(df: DataFrame, order: Sequence[Column], partition_cols: Sequence
                 name: str = "position", ranges: int | None = None) -> DataFrame:
     """Add a 1-based position by ``order`` (a total order) within each ``partition_cols`` group.
 
-    Rows are range-partitioned on the whole sort key, so equal leading
-    values (many customers with one score) are still split between tasks by
-    the tie-breaking columns. Each range is sorted and numbered as it is
+    Rows are range-partitioned on the whole sort key (into ``ranges`` parts,
+    or as many as adaptive execution sizes them), so equal leading values
+    (many customers with one score) are still split between tasks by the
+    tie-breaking columns. Each range is sorted and numbered as it is
     written to the checkpoint folder; the small table of rows per range then
     gives every range its offset. Counting and numbering read the same
     written rows, so a retried task cannot make them disagree.
     """
-    spark = df.sparkSession
-    n = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
     parts = list(partition_cols)
     sort_key = [F.asc(c) for c in parts] + list(order)
-    numbered = (df.repartitionByRange(n, *sort_key).sortWithinPartitions(*sort_key)
+    # Without a fixed count, adaptive execution merges neighbouring ranges up
+    # to its advisory partition size; merged ranges stay in order.
+    ranged = (df.repartitionByRange(ranges, *sort_key) if ranges
+              else df.repartitionByRange(*sort_key))
+    numbered = (ranged.sortWithinPartitions(*sort_key)
                 .withColumn("_mid", F.monotonically_increasing_id())
                 .withColumn("_pid", F.shiftright("_mid", 33))
                 .withColumn("_local", F.col("_mid") - F.shiftleft("_pid", 33))

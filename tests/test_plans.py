@@ -66,3 +66,22 @@ def test_rank_with_long_ties_and_groups(spark):
         members = sorted((r for r in rows if r[2] == g), key=lambda r: (-r[1], r[0]))
         for pos, r in enumerate(members, start=1):
             assert got[(g, r[0])] == pos
+
+
+def test_rank_with_adaptive_ranges(spark):
+    from churnlens.functions.ranking import global_rank
+
+    key = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "2k")
+    try:
+        # Made-up rows with long ties; tiny advisory size keeps many merged ranges.
+        rows = [(f"k{i:05d}", float(i % 4) / 4, i % 2) for i in range(4000)]
+        df = spark.createDataFrame(rows, "customer_id string, p double, g int").repartition(8)
+        ranked = global_rank(df, [F.desc("p"), F.asc("customer_id")], partition_cols=["g"])
+        got = {(r.g, r.customer_id): r.position for r in ranked.collect()}
+    finally:
+        spark.conf.set(key, before)
+    for g in range(2):
+        members = sorted((r for r in rows if r[2] == g), key=lambda r: (-r[1], r[0]))
+        assert [got[(g, r[0])] for r in members] == list(range(1, len(members) + 1))
