@@ -243,6 +243,7 @@ def _uniform(*parts) -> F.Column:
 
 
 EXACT_SEARCH_LIMIT = 200_000
+COPY_CHUNK = 4096
 
 
 def smote(train: DataFrame, k: int = config.SMOTE_K, seed: int = config.SEED,
@@ -290,9 +291,24 @@ def smote(train: DataFrame, k: int = config.SMOTE_K, seed: int = config.SEED,
                          [F.asc("_h"), F.asc(key)], name="_pos")
     copies = ranked.withColumn("_copies", F.lit(share) + F.when(F.col("_pos") <= extra, 1)
                                .otherwise(0)).where(F.col("_copies") > 0)
-    rows = (copies.join(neighbours.withColumnRenamed("q_key", key), key, "left")
-            .select(key, features, "neighbours",
-                    F.explode(F.sequence(F.lit(0), F.col("_copies") - 1)).alias("_copy")))
+    with_nb = copies.join(neighbours.withColumnRenamed("q_key", key), key, "left")
+    most = share + (1 if extra else 0)
+    if most <= COPY_CHUNK:
+        rows = with_nb.select(key, features, "neighbours",
+                              F.explode(F.sequence(F.lit(0), F.col("_copies") - 1)).alias("_copy"))
+    else:
+        # A row owing very many copies makes them in chunks spread over tasks.
+        chunks = with_nb.select(
+            key, features, "neighbours", "_copies",
+            F.explode(F.sequence(F.lit(0), ((F.col("_copies") - 1) / COPY_CHUNK).cast("int")))
+            .alias("_chunk"))
+        n_chunks = max(1, math.ceil(most / COPY_CHUNK)) * n_min
+        spread = chunks.repartition(min(n_chunks, 4 * train.sparkSession.sparkContext
+                                        .defaultParallelism + n_chunks // COPY_CHUNK))
+        first = F.col("_chunk") * COPY_CHUNK
+        last = F.least(first + COPY_CHUNK, F.col("_copies")) - 1
+        rows = spread.select(key, features, "neighbours",
+                             F.explode(F.sequence(first, last)).alias("_copy"))
     n_nb = F.size(F.coalesce("neighbours", F.array()))
     pick = F.pmod(F.xxhash64(F.lit(seed), F.lit("neighbour"), F.col(key), F.col("_copy")),
                   F.greatest(n_nb, F.lit(1)).cast("long")).cast("int")

@@ -100,3 +100,16 @@ def test_lsh_recovers_most_exact_neighbours(spark):
               for r in sa.lsh_neighbours(minority, 5, bucket_length=6.0, num_tables=4).collect()}
     shared = sum(len(exact[k] & approx[k]) for k in exact)
     assert shared / (5 * len(exact)) > 0.5
+
+
+def test_smote_with_extreme_imbalance_spreads_copies(spark, monkeypatch):
+    monkeypatch.setattr(sa, "COPY_CHUNK", 7)
+    # Made-up rows: 4 minority rows against 150 majority rows.
+    rows = [(f"m{i}", 1, [float(i), float(i % 2)]) for i in range(4)]
+    rows += [(f"j{i:03d}", 0, [float(i), 1.0]) for i in range(150)]
+    df = spark.createDataFrame(rows, "customer_id string, is_churned int, features array<double>")
+    out = sa.smote(df, k=5)
+    counts = {r.is_churned: r["count"] for r in out.groupBy("is_churned").count().collect()}
+    assert counts == {0: 150, 1: 150}
+    xs = [r.features[0] for r in out.where("synthetic").collect()]
+    assert min(xs) >= 0.0 and max(xs) <= 3.0
