@@ -11,9 +11,10 @@ SMOTE (Chawla et al., 2002): every minority row gets its k nearest other
 minority rows by Euclidean distance on the unscaled features (ties by key).
 The exact search hashes rows into blocks of bounded size and compares every
 pair of blocks in a ``cogroup().applyInPandas`` task: distributed, but
-quadratic in the minority size. ``smote_lsh`` instead compares rows only
-within random-projection hash buckets (also split into bounded blocks) and
-falls back to the exact search for rows that find fewer than k candidates.
+quadratic in the minority size. The hashed search compares rows only within
+random-projection hash buckets (also split into bounded blocks); rows that
+find fewer than k candidates are hashed again with wider buckets, and only
+those still short get the exact search.
 The deficit is shared evenly (within one) among minority rows; each copy's
 neighbour and interpolation weight come from a hash of seed, key and copy
 number.
