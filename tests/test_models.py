@@ -78,3 +78,16 @@ def test_attributions_add_up_to_log_odds(spark, split, balanced, scratch):
     if unused:
         names = [config.FEATURE_COLS[i] for i in unused]
         assert shap.where(F.col("feature").isin(names) & (F.col("shap") != 0)).count() == 0
+
+
+def test_training_job_on_odd_tables(spark, odd_dir):
+    from churnlens.plans import train
+
+    scored = train.train_logistic(spark, odd_dir)
+    split = train.modelling_split(spark, odd_dir)
+    sizes = {r.is_churned: r["count"] for r in split.groupBy("is_churned").count().collect()}
+    assert scored.count() == sum(round(0.2 * n) for n in sizes.values())
+    probs = [r.churn_probability for r in scored.collect()]
+    assert all(p is not None and 0.0 <= p <= 1.0 for p in probs)
+    runs = train.model_runs(spark, odd_dir)
+    assert runs.where("model = 'logistic'").count() >= 1
