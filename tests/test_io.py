@@ -137,3 +137,12 @@ def test_unfinished_output_is_not_reused(spark, scratch):
     os.remove(os.path.join(path, "_SUCCESS"))
     assert read_committed(spark, path) is None
     assert read_committed(spark, os.path.join(scratch, "never")) is None
+
+
+def test_read_table_by_name_over_jdbc(spark, sf_small, scratch):
+    url = jdbc.derby_url(os.path.join(scratch, "db2"))
+    items = read_raw(spark, sf_small, "raw_order_items")
+    jdbc.write_jdbc(items, url, "order_lines")
+    back = tb.read_table(spark, "order_lines", url=url, partition_column="order_item_id",
+                         num_partitions=3)
+    assert back.count() == items.count() and back.exceptAll(items).count() == 0
