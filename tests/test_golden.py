@@ -212,3 +212,21 @@ def test_reference_date_as_of(spark, golden_dir):
     when = dt.datetime(2018, 12, 31, 23, 30)
     assert cust.reference_date(s.stg_orders, when).first()[0] == when
     assert cust.reference_date(s.stg_orders).first()[0] == dt.datetime(2018, 9, 1, 12, 0)
+
+
+def test_enrich_and_profile_from_the_mart(spark, golden_dir):
+    built = mart.build_customer_mart(spark, golden_dir)
+    scores = spark.createDataFrame([("c1", 0.9), ("c2", 0.5), ("c3", 0.0), ("zz", 0.7)],
+                                   "customer_id string, churn_probability double")
+    pred = sc.enrich_predictions(sc.decide(scores), built)
+    rows = {r.customer_id: r for r in pred.collect()}
+    assert rows["c1"].frequency == 2 and rows["c1"].favorite_category == "books"
+    assert rows["zz"].frequency is None
+    profile = {r.customer_id: r for r in rp.customer_profile(pred, built).collect()}
+    c1 = profile["c1"]
+    assert (c1.used_credit_card, c1.used_voucher, c1.has_bad_review) == ("Yes", "Yes", "Yes")
+    assert c1.total_revenue == pytest.approx(341.0) and c1.total_orders == 2
+    c3 = profile["c3"]
+    assert c3.risk_level is None and c3.action == "Ignore" and c3.used_credit_card == "No"
+    assert profile["zz"].total_orders == 0
+    assert rp.customer_profile(pred, built, ids=["c2"]).count() == 1
