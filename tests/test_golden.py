@@ -230,3 +230,17 @@ def test_enrich_and_profile_from_the_mart(spark, golden_dir):
     assert c3.risk_level is None and c3.action == "Ignore" and c3.used_credit_card == "No"
     assert profile["zz"].total_orders == 0
     assert rp.customer_profile(pred, built, ids=["c2"]).count() == 1
+
+
+def test_classification_report_both_cuts(scored):
+    rows = {(r.cut, r["class"]): r for r in ev.classification_report(scored).collect()}
+    d1 = rows[("default", "1")]
+    assert (d1.precision, d1.recall, d1.f1, d1.support) == pytest.approx((0.75, 0.75, 0.75, 4))
+    assert rows[("default", "accuracy")].f1 == pytest.approx(0.75)
+    assert rows[("default", "accuracy")].precision is None
+    t1, t0 = rows[("tuned", "1")], rows[("tuned", "0")]
+    assert (t1.precision, t1.recall, t1.f1) == pytest.approx((4 / 6, 1.0, 0.8))
+    assert (t0.precision, t0.recall, t0.f1) == pytest.approx((1.0, 0.5, 2 / 3))
+    macro = rows[("tuned", "macro avg")]
+    assert (macro.precision, macro.recall, macro.f1) == pytest.approx((5 / 6, 0.75, 11 / 15))
+    assert rows[("tuned", "weighted avg")].support == 8
