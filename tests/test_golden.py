@@ -244,3 +244,10 @@ def test_classification_report_both_cuts(scored):
     macro = rows[("tuned", "macro avg")]
     assert (macro.precision, macro.recall, macro.f1) == pytest.approx((5 / 6, 0.75, 11 / 15))
     assert rows[("tuned", "weighted avg")].support == 8
+
+
+def test_precision_recall_curve_points(scored):
+    curve = {r.threshold: (r.tp, r.fp, r.recall)
+             for r in ev.precision_recall_curve(scored).collect()}
+    assert curve == {0.9: (1, 0, 0.25), 0.8: (2, 0, 0.5), 0.6: (3, 1, 0.75),
+                     0.4: (3, 2, 0.75), 0.368: (4, 2, 1.0), 0.2: (4, 3, 1.0), 0.0: (4, 4, 1.0)}
