@@ -251,3 +251,14 @@ def test_precision_recall_curve_points(scored):
              for r in ev.precision_recall_curve(scored).collect()}
     assert curve == {0.9: (1, 0, 0.25), 0.8: (2, 0, 0.5), 0.6: (3, 1, 0.75),
                      0.4: (3, 2, 0.75), 0.368: (4, 2, 1.0), 0.2: (4, 3, 1.0), 0.0: (4, 4, 1.0)}
+
+
+def test_tier_boundaries_are_right_closed(spark):
+    values = [0.0, 1e-9, 0.4, 0.40001, 0.6, 0.8, 0.80001, 1.0, 1.2, -0.1, None]
+    df = spark.createDataFrame([(f"x{i}", v) for i, v in enumerate(values)],
+                               "customer_id string, churn_probability double")
+    got = [r.risk_level for r in sc.risk_tiers(df).orderBy("customer_id").collect()]
+    order = sorted(range(len(values)), key=lambda i: f"x{i}")
+    expected = [None, "low", "low", "medium", "medium", "high", "critical", "critical", None,
+                None, None]
+    assert got == [expected[i] for i in order]
