@@ -38,6 +38,7 @@ LEAST_PERCENT = 80
 ORDERS = 2
 FREQUENT_SHINGLES = 1 << 17
 HUB_ROUNDS = 2
+_GROUP_SHINGLES = 2_000_000
 
 
 def shingle_sets(texts: pa.Array) -> Iterator[tuple[int, list[np.ndarray]]]:
@@ -64,6 +65,20 @@ def _set_key(shingles: np.ndarray) -> int:
     return int(mix(mix(shingles).sum(keepdims=True, dtype=np.uint64), len(shingles))[0].view(np.int64))
 
 
+def _distinct_sets(texts: pa.Array) -> Iterator[dict[int, np.ndarray]]:
+    """Different sets by key, in groups of a few million shingles."""
+    found: dict[int, np.ndarray] = {}
+    size = 0
+    for _, sets in shingle_sets(texts):
+        found.update((_set_key(s), s) for s in sets if len(s))
+        size += sum(map(len, sets))
+        if size >= _GROUP_SHINGLES:
+            yield found
+            found, size = {}, 0
+    if found:
+        yield found
+
+
 def _first_count(size: int) -> int:
     """How many first shingles hold one in common with any set that is alike enough."""
     return size - -(-size * LEAST_PERCENT // 100) + 1
@@ -108,10 +123,9 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _often_used(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Shingles that three or more different sets of a batch hold, with their number."""
+    """Shingles that three or more different sets of a group hold, with their number."""
     for batch in batches:
-        found = {_set_key(s): s for _, sets in shingle_sets(batch.column(0)) for s in sets if len(s)}
-        if found:
+        for found in _distinct_sets(batch.column(0)):
             together = np.sort(np.concatenate(list(found.values())))
             starts = np.flatnonzero(np.concatenate([[True], together[1:] != together[:-1]]))
             uses = np.diff(np.append(starts, len(together)))
@@ -135,11 +149,10 @@ def shared_shingles(texts: DataFrame, order: Order, buckets: int) -> DataFrame:
     """
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = {_set_key(s): s for _, sets in shingle_sets(batch.column(0)) for s in sets if len(s)}
+        for found in (group for batch in batches for group in _distinct_sets(batch.column(0))):
             first = order.first(list(found.values()))
             keys = np.repeat(np.array(list(found), dtype=np.int64), [len(f) for f in first])
-            shingles = np.concatenate(first) if first else np.zeros(0, dtype=np.uint64)
+            shingles = np.concatenate(first)
             bucket = (shingles % np.uint64(buckets)).astype(np.int64)
             at = np.argsort(bucket, kind="stable")
             ends = np.searchsorted(bucket[at], np.arange(buckets + 1))
@@ -180,8 +193,11 @@ def linked_pairs(pairs: DataFrame, docs: DataFrame, orders: list[Order]) -> Data
             keys = [batch.column(c).to_numpy() for c in (2, 3)]
             both, at, back = np.unique(np.concatenate(keys), return_index=True, return_inverse=True)
             texts = pa.concat_arrays([batch.column(4), batch.column(5)]).take(pa.array(at))
-            sets = [s for _, some in shingle_sets(texts) for s in some]
-            firsts = [order.first(sets) for order in orders]
+            sets, firsts = [], [[] for _ in orders]
+            for _, some in shingle_sets(texts):
+                sets.extend(some)
+                for order, first in zip(orders, firsts):
+                    first.extend(order.first(some))
             # An id can name several texts; the keys tell which one is meant.
             meant = [len(s) > 0 and _set_key(s) == key for s, key in zip(sets, both)]
             links = np.zeros(len(batch), dtype=bool)
