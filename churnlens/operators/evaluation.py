@@ -55,6 +55,16 @@ def best_f1_threshold(scored: DataFrame, score: str = SCORE, label: str = LABEL)
             .orderBy(F.desc("f1"), F.asc("threshold")).limit(1))
 
 
+def best_f1_from_counts(scored: DataFrame, score: str = SCORE, label: str = LABEL) -> DataFrame:
+    """The threshold with the largest F1, ``2tp / (2tp + fp + fn)``; the lowest wins ties."""
+    curve = precision_recall_curve(scored, score, label)
+    positives = scored.agg(F.count_if(F.col(label) == 1).alias("_positives"))
+    # 2tp + fp + fn is the number of flagged rows and of positives together.
+    f1 = _div(2 * F.col("tp"), F.col("tp") + F.col("fp") + F.col("_positives"))
+    return (curve.crossJoin(F.broadcast(positives)).select("threshold", f1.alias("f1"))
+            .orderBy(F.desc("f1"), F.asc("threshold")).limit(1))
+
+
 def roc_auc(scored: DataFrame, score: str = SCORE, label: str = LABEL) -> DataFrame:
     """Exact area under the ROC curve: P(score of a positive > score of a negative),
     ties counting one half; NULL when a class is empty."""

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from churnlens.operators import customers as cust
 from churnlens.operators import orders as ords
 from churnlens.operators import staging as stg
-from churnlens.session import workspace
+from churnlens.session import snapshot
 from churnlens.sources.raw import read_raw
 from churnlens.sources.stored import read_committed
 
@@ -67,7 +67,7 @@ def customer_mart_of(s: Staged) -> DataFrame:
 
 
 def mart_path(spark: SparkSession, data_dir: str) -> str:
-    return workspace(spark, data_dir, "customer_mart")
+    return snapshot(spark, data_dir, "customer_mart")
 
 
 def write_customer_mart(spark: SparkSession, data_dir: str, path: str | None = None) -> str:

@@ -15,18 +15,18 @@ from churnlens.operators import features as fe
 from churnlens.operators import reports as rp
 from churnlens.operators import scoring as sc
 from churnlens.plans.mart import load_customer_mart
-from churnlens.plans.train import latest_model
-from churnlens.session import workspace
+from churnlens.plans.train import latest_model, latest_tag
+from churnlens.session import snapshot
 from churnlens.sources import exports
 from churnlens.sources.stored import read_committed
 
 
 def predictions_path(spark: SparkSession, data_dir: str) -> str:
-    return workspace(spark, data_dir, "predictions")
+    return snapshot(spark, data_dir, latest_tag(spark, data_dir), "predictions")
 
 
 def predictions_csv_path(spark: SparkSession, data_dir: str) -> str:
-    return workspace(spark, data_dir, "predictions_csv")
+    return snapshot(spark, data_dir, latest_tag(spark, data_dir), "predictions_csv")
 
 
 def score_all(spark: SparkSession, data_dir: str, model_name: str = config.BALANCED_MODEL,
@@ -48,8 +48,8 @@ def score_all(spark: SparkSession, data_dir: str, model_name: str = config.BALAN
 def batch_predict(spark: SparkSession, data_dir: str, model_name: str = config.BALANCED_MODEL,
                   threshold: float | str = config.DEFAULT_THRESHOLD) -> DataFrame:
     """Score, write the predictions highest risk first (replacing older ones) and read them back."""
-    path = predictions_path(spark, data_dir)
     pred = score_all(spark, data_dir, model_name, threshold)
+    path = predictions_path(spark, data_dir)  # after scoring, which may have trained the first model
     rp_order = rp.by_risk()
     pred.orderBy(*rp_order).write.mode("overwrite").parquet(path)
     stored = spark.read.parquet(path)

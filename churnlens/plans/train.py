@@ -21,7 +21,7 @@ from churnlens.operators import sampling as sa
 from churnlens.operators import scoring as sc
 from churnlens.operators import training as tr
 from churnlens.plans.mart import load_customer_mart
-from churnlens.session import workspace
+from churnlens.session import snapshot, workspace
 from churnlens.sources.stored import read_committed
 
 SETUPS = (config.WEIGHTED_MODEL, config.BALANCED_MODEL)
@@ -33,7 +33,7 @@ def registry_root(spark: SparkSession, data_dir: str) -> str:
 
 def modelling_split(spark: SparkSession, data_dir: str, rebuild: bool = False) -> DataFrame:
     """The modelling table with its seeded stratified ``split``, stored once."""
-    path = workspace(spark, data_dir, "modelling_split")
+    path = snapshot(spark, data_dir, "modelling_split")
     if not rebuild:
         stored = read_committed(spark, path)
         if stored is not None:
@@ -51,7 +51,7 @@ def oversampled_training_set(spark: SparkSession, data_dir: str, rebuild: bool =
     ``sampling.EXACT_SEARCH_LIMIT`` rows and hashed above that.
     """
     kind = {None: "training_oversampled", True: "training_lsh", False: "training_smote"}
-    path = workspace(spark, data_dir, kind[approximate])
+    path = snapshot(spark, data_dir, kind[approximate])
     if not rebuild:
         stored = read_committed(spark, path)
         if stored is not None:
@@ -79,7 +79,7 @@ def holdout_scores(model: PipelineModel, test: DataFrame) -> DataFrame:
 
 def evaluate(scored: DataFrame) -> dict[str, float]:
     """Tuned threshold and F1, AUC, and precision / recall / F1 at the default cut."""
-    best = ev.best_f1_threshold(scored).first()
+    best = ev.best_f1_from_counts(scored).first()
     auc = ev.roc_auc(scored).first()
     point = ev.binary_metrics(scored).first()
     return {
@@ -103,6 +103,12 @@ def fit_and_register(spark: SparkSession, data_dir: str, name: str,
     return model, record, scored
 
 
+def latest_tag(spark: SparkSession, data_dir: str, name: str = config.BALANCED_MODEL) -> str:
+    """Names the newest version of ``name`` in the folders of outputs that depend on it."""
+    record = tr.latest_version(spark, registry_root(spark, data_dir), name)
+    return f"model-{record['version']}" if record else "no-model"
+
+
 def latest_model(spark: SparkSession, data_dir: str, name: str = config.BALANCED_MODEL,
                  params: Mapping | None = None) -> tuple[PipelineModel, Mapping]:
     """The newest registered version of ``name``; fitted and registered first if none exists."""
@@ -125,7 +131,7 @@ def train_churn_models(spark: SparkSession, data_dir: str, setups: Sequence[str]
         c = (F.col("model") == model) & (F.col("version") == version)
         cond = c if cond is None else cond | c
     return runs.where(cond).select("model", "smote", "best_threshold", "f1_tuned", "auc_roc", "f1",
-                                   "precision", "recall", "version", "path")
+                                   "precision", "recall")
 
 
 def _setup_query(name: str):

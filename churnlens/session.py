@@ -82,3 +82,20 @@ def workspace(spark: SparkSession, source: str, *parts: str) -> str:
     name = os.path.basename(os.path.normpath(source)) or "data"
     root = checkpoint_root(spark).rstrip("/")
     return "/".join([root, "churnlens", f"{name}-{digest}", *parts])
+
+
+def snapshot(spark: SparkSession, source: str, *parts: str) -> str:
+    """A folder for outputs that hold only as long as the raw files of ``source`` stay the same.
+
+    Its name carries a digest of their names, sizes and modification times, so a
+    replaced or added file leads to a new folder and the outputs are made afresh.
+    """
+    jvm = spark._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(source)
+    system = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    files = []
+    for pattern in ("raw_*", "raw_*/*"):
+        found = system.globStatus(jvm.org.apache.hadoop.fs.Path(folder, pattern))
+        files += [(f.getPath().toString(), f.getLen(), f.getModificationTime()) for f in found or []]
+    state = hashlib.sha1(repr(sorted(files)).encode()).hexdigest()[:12]
+    return workspace(spark, source, f"data-{state}", *parts)
