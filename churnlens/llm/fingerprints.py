@@ -13,8 +13,8 @@ their rarest signatures before they are compared.
 
 A text without any such chain has its beginning as the one signature, an empty
 or NULL text has an empty fingerprint; two empty fingerprints are alike (1). Equal
-texts have equal fingerprints. An empty table gives an empty result. Rows that
-share an id are each paired with one and the same next document. Only the id and text
+texts have equal fingerprints. An empty table gives an empty result. Where
+the next id names several rows, a document has a result for each. Only the id and text
 columns are read.
 """
 
@@ -127,11 +127,12 @@ def compare_with_edits(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     """
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
     needed = settle(_next_documents(rows))
-    following = rows.join(needed.select(F.col("id").alias("to"), "half", F.col("next_id").alias("id")), "id")
+    # Null-safe, as a row without an id is also some document's next.
+    following = rows.join(needed.withColumnRenamed("id", "to"), rows["id"].eqNullSafe(needed["next_id"]))
     following = with_signatures(following, "text", "next_set").select(
         "to", F.expr("substring(text, 1, half)").alias("tail"), "next_set")
     head = F.expr("substring(text, 1, length(text) - cast(floor(length(text) / 2) as int))")
-    both = rows.join(following, rows["id"] == following["to"]).select(
+    both = rows.join(following, rows["id"].eqNullSafe(following["to"])).select(
         "id", "text", "next_set", F.concat(head, "tail").alias("edited"))
     sets = with_signatures(with_signatures(both, "text", "own"), "edited", "edited_set").select(
         "id", F.length("text").cast("long").alias("n_chars"), "edited", "own", "edited_set", "next_set")
