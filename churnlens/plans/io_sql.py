@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from churnlens import config
-from churnlens.plans.tables_sql import ORDER_METRICS_CTES, STAGED_ORDERS_SQL
+from churnlens.plans.tables_sql import STAGED_CTES, STAGED_ORDERS_SQL
 
 LOADED_ROW_COUNTS_SQL = "\nUNION ALL\n".join(
     f"SELECT '{name}' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM {name}"
@@ -13,10 +13,12 @@ _VIEWS = {
     "stg_customers": "stg_customers", "stg_sellers": "raw_sellers", "stg_orders": "stg_orders",
     "stg_orders_items": "stg_items", "stg_payments": "stg_payments",
     "stg_reviews": "stg_reviews", "stg_products": "stg_products",
-    "order_metrics": "order_metrics", "customer_mart": "customer_mart",
+    # One row per valid order, and one per known customer with such an order.
+    "order_metrics": "stg_orders",
+    "customer_mart": "stg_customers WHERE customer_id IN (SELECT customer_id FROM stg_orders)",
 }
 
-VIEW_ROW_COUNTS_SQL = f"WITH {ORDER_METRICS_CTES}\n" + "\nUNION ALL\n".join(
+VIEW_ROW_COUNTS_SQL = f"WITH {STAGED_CTES}\n" + "\nUNION ALL\n".join(
     f"SELECT '{view}' AS view_name, CAST(count(*) AS BIGINT) AS row_count FROM {source}"
     for view, source in _VIEWS.items())
 

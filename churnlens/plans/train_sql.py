@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
-from churnlens.plans.tables_sql import ORDER_METRICS_CTES
+from churnlens.plans.tables_sql import STAGED_CTES
 
-LABEL_DISTRIBUTION_SQL = f"""WITH {ORDER_METRICS_CTES},
-before AS (SELECT is_churned AS label, count(*) AS n FROM customer_mart GROUP BY is_churned),
+LABEL_DISTRIBUTION_SQL = f"""WITH {STAGED_CTES},
+last_orders AS (
+    SELECT max(purchased_at) AS latest FROM stg_orders JOIN stg_customers USING (customer_id) GROUP BY customer_id),
+labelled AS (
+    SELECT latest <= (SELECT reference_date FROM ref) - INTERVAL 91 DAY AS label FROM last_orders),
+before AS (SELECT label, count(*) AS n FROM labelled GROUP BY label),
 train AS (SELECT label, n - round(0.2 * n) AS n_train FROM before)
 SELECT 'before' AS stage, CAST(label AS INTEGER) AS label, CAST(n AS BIGINT) AS rows FROM before
 UNION ALL
