@@ -30,6 +30,7 @@ from churnlens.llm.tables import read_documents, settle
 
 SHARED_PRETOKENS = 1 << 17
 TOKEN_LIMIT = 1024
+_ROWS = 500  # texts whose frequencies a worker holds at once
 #: Unicode's White_Space property, which byte-level pre-tokenizers split on.
 _WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _find_pretokens = re.compile(f"[{_WHITE}]*[^{_WHITE}]+|[{_WHITE}]+").findall
@@ -42,8 +43,8 @@ def pretokens(text: str | None) -> list[str]:
 def _vocabulary(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         counts: Counter[str] = Counter()
-        for text in batch.column(0).to_pylist():
-            counts.update(pretokens(text))
+        for text in batch.column(0):
+            counts.update(pretokens(text.as_py()))
         yield pa.RecordBatch.from_arrays(
             [pa.array(counts.keys(), pa.string()), pa.array(counts.values(), pa.int64())], ["pretoken", "uses"])
 
@@ -80,7 +81,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id",
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = known.value
-        for batch in batches:
+        for batch in (b.slice(at, _ROWS) for b in batches for at in range(0, len(b), _ROWS)):
             sums, rest = [], []
             for text in batch.column(1).to_pylist():
                 total, others = 0, Counter()
