@@ -8,12 +8,17 @@ every order; a line that a third of the corpus shares then brings no pairs toget
 1. Texts with equal sets become one class, so copies are never paired.
 2. The first shingles of each class meet by hash in bucket-sized arrays; only
    shingles of two or more classes go on.
-3. Each class is compared with one hub for every shingle it shares. In a large group
-   of near copies, that links nearly all with a few comparisons each. Shingles whose
-   classes are still in different components get another hub.
+3. Each class is compared with one hub for every shingle it shares: first the class
+   with the fewest first shingles of its own, as the text that others were edited
+   from has. In a large group of near copies, that links nearly all with a few
+   comparisons each. Shingles whose classes are still in different components get
+   another hub.
 4. Of the shingles left after that, all pairs between different components are
    compared, so no link between components is lost.
 
+A class shares no more than its set without the first shingles that only it holds.
+Pairs for which that is too little are never made.
+
 A text with fewer than five words is one shingle. NULL, empty and blank texts have
 none, link with nothing and keep their own id. Rows without an id link with nothing
 but equal sets. Repeated rows link as copies. An empty table gives an empty result; only the
@@ -218,15 +223,16 @@ def linked_pairs(pairs: DataFrame, docs: DataFrame, orders: list[Order]) -> Data
 
 
 def _apart(rows: DataFrame, others: DataFrame, whole: bool) -> DataFrame:
-    """Pairs that share a shingle, lie in different components and are close enough in size.
+    """Pairs that share a shingle, lie in different components and can share enough by their sizes.
 
     With ``whole``, ``others`` holds every row, so the shingles that a pair shares
     can be counted, and pairs with too few are left out.
     """
-    names = {"id": "b", "key": "key_b", "n": "n_b", "component": "component_b"}
+    names = {"id": "b", "key": "key_b", "n": "n_b", "most": "most_b", "component": "component_b"}
     alike = (F.col("n") * 100 >= F.col("n_b") * LEAST_PERCENT) & (F.col("n_b") * 100 >= F.col("n") * LEAST_PERCENT)
+    enough = F.least("most", "most_b") * (100 + LEAST_PERCENT) >= (F.col("n") + F.col("n_b")) * LEAST_PERCENT
     pairs = rows.join(others.drop("weight").withColumnsRenamed(names), "shingle").where(
-        alike & (F.col("component") != F.col("component_b")))
+        alike & enough & (F.col("component") != F.col("component_b")))
     if whole:
         def rest(n: str):
             return F.ceil(F.col(n) * LEAST_PERCENT / 100) - 1
@@ -257,7 +263,13 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     frequent = frequent_shingles(texts)
     orders = [Order(frequent, salt) for salt in range(ORDERS)]
     buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    shared = settle(shared_shingles(texts, orders[0], buckets).join(classes, "key").where("id is not null"))
+    met = settle(shared_shingles(texts, orders[0], buckets))
+    rest = F.ceil(F.col("n") * LEAST_PERCENT / 100) - 1  # all but the first shingles
+    reach = classes.join(met.groupBy("key").agg(F.sum("weight").alias("held")), "key").select(
+        "key", "id", "n", (rest + F.col("held")).alias("most"))
+    # A class can link at best with a set that holds only what it shares itself.
+    able = reach.where("id is not null").where(F.col("most") * 100 >= F.col("n") * LEAST_PERCENT)
+    shared = settle(met.join(able, "key"))
 
     # Rows of one shingle meet through a hub, another one in each round, until
     # few are left apart; then all pairs that are still apart meet.
@@ -266,9 +278,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     components = None
     for turn in range(HUB_ROUNDS + 1):
         if turn < HUB_ROUNDS:
-            place = F.xxhash64("id", F.lit(turn))
+            place = F.struct(F.lit(0.0) if turn else 1 - F.col("most") / F.col("n"), F.xxhash64("id", F.lit(turn)))
             other = settle(open_rows.groupBy("shingle").agg(
-                F.min(F.struct(place.alias("place"), "id", "key", "n", "component")).alias("hub"))).select("shingle", "hub.*")
+                F.min(F.struct(place.alias("place"), "id", "key", "n", "most", "component")).alias("hub"))).select("shingle", "hub.*")
         else:
             other = open_rows
         pairs = _apart(open_rows, other.drop("place"), whole=turn == HUB_ROUNDS)
