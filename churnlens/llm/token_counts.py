@@ -26,11 +26,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnlens.llm.tables import read_documents, settle
+from churnlens.llm.tables import read_documents, settle, small_batches
 
 SHARED_PRETOKENS = 1 << 17
 TOKEN_LIMIT = 1024
-_ROWS = 500  # texts whose frequencies a worker holds at once
 #: Unicode's White_Space property, which byte-level pre-tokenizers split on.
 _WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _find_pretokens = re.compile(f"[{_WHITE}]*[^{_WHITE}]+|[{_WHITE}]+").findall
@@ -68,7 +67,8 @@ def counted_pretokens(texts: DataFrame, tokenizer_file: str) -> DataFrame:
 
     distinct = (texts.mapInArrow(_vocabulary, "pretoken string, uses long")
                 .groupBy("pretoken").agg(F.sum("uses").alias("uses")))
-    return settle(distinct.mapInArrow(count, "pretoken string, uses long, pieces int"))
+    with small_batches(texts.sparkSession):
+        return settle(distinct.mapInArrow(count, "pretoken string, uses long, pieces int"))
 
 
 def count_tokens(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id",
@@ -81,7 +81,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id",
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = known.value
-        for batch in (b.slice(at, _ROWS) for b in batches for at in range(0, len(b), _ROWS)):
+        for batch in batches:
             sums, rest = [], []
             for text in batch.column(1).to_pylist():
                 total, others = 0, Counter()
@@ -103,9 +103,10 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id",
                 ["id", "n_bytes", "n_known", "pretokens", "uses"])
 
     id_type = docs.schema[id_col].dataType.simpleString()
-    rows = settle(docs.select(id_col, text_col).mapInArrow(
+    measured = docs.select(id_col, text_col).mapInArrow(
         measure, f"id {id_type}, n_bytes long, n_known long, pretokens array<string>, uses array<int>")
-        .withColumn("row", F.monotonically_increasing_id()))
+    with small_batches(docs.sparkSession):
+        rows = settle(measured.withColumn("row", F.monotonically_increasing_id()))
     others = rows.select("row", F.explode(F.arrays_zip("pretokens", "uses")).alias("p")).select(
         "row", F.col("p.pretokens").alias("pretoken"), F.col("p.uses").alias("n"))
     joined = others.join(counted.select("pretoken", "pieces"), "pretoken") \
