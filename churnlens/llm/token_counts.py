@@ -19,6 +19,7 @@ import os
 import re
 from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -48,6 +49,18 @@ def _vocabulary(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             [pa.array(counts.keys(), pa.string()), pa.array(counts.values(), pa.int64())], ["pretoken", "uses"])
 
 
+@lru_cache(maxsize=1)
+def _tokenizer(definition: str):
+    """The tokenizer of this worker process, on one thread as Spark gives a task one core."""
+    from tokenizers import Tokenizer
+
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer
+
+
 def counted_pretokens(texts: DataFrame, tokenizer_file: str) -> DataFrame:
     """Every distinct pre-token of a one-column frame with its number of ``uses`` and ``pieces``."""
 
@@ -55,11 +68,7 @@ def counted_pretokens(texts: DataFrame, tokenizer_file: str) -> DataFrame:
         tokenizer_json = file.read()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_str(tokenizer_json)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
+        tokenizer = _tokenizer(tokenizer_json)
         for batch in batches:
             found = tokenizer.encode_batch_fast(batch.column(0).to_pylist(), add_special_tokens=False)
             yield pa.RecordBatch.from_arrays(
