@@ -13,8 +13,12 @@ every order; a line that a third of the corpus shares then brings no pairs toget
    from has. In a large group of near copies, that links nearly all with a few
    comparisons each. Shingles whose classes are still in different components get
    another hub.
-4. Of the shingles left after that, all pairs between different components are
-   compared, so no link between components is lost.
+4. Two classes of different components that were compared with the same hub are
+   alike enough only if they differ from the hub in some of the same shingles. They
+   meet by those, in an order of their own: the rarest difference first. Edits made
+   independently share few, so a large group of near copies hardly pairs up again.
+5. Pairs of different components that share a shingle but no hub are all compared,
+   so no link between components is lost.
 
 A class shares no more than its set without the first shingles that only it holds.
 Pairs for which that is too little are never made.
@@ -31,7 +35,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from churnlens.llm.components import connected_components
@@ -189,8 +193,23 @@ def shared_shingles(texts: DataFrame, order: Order, buckets: int) -> DataFrame:
     return dealt.groupBy("bucket").applyInArrow(meet, "shingle long, key long, weight long")
 
 
-def linked_pairs(pairs: DataFrame, docs: DataFrame, orders: list[Order]) -> DataFrame:
-    """The ``pairs`` (``a``, ``b``, ``key_a``, ``key_b``) of ids whose texts are alike enough."""
+def _edits_needed(changed: int, linked: bool, size: int, hub_size: int) -> int:
+    """How many first differences of a set from its hub hold one in common with any set that must meet it.
+
+    That is a set of another component which is alike enough. If this one is
+    linked with the hub, the other is not and differs from it more.
+    """
+    if linked:
+        return int((changed + (100 - LEAST_PERCENT) / (100 + LEAST_PERCENT) * (size - hub_size)) / 2) + 1
+    return size * (100 - LEAST_PERCENT) // LEAST_PERCENT + 1
+
+
+def compared_pairs(pairs: DataFrame, docs: DataFrame, orders: list[Order], with_hubs: bool) -> DataFrame:
+    """Which ``pairs`` (``a``, ``b``, ``key_a``, ``key_b``) of ids have texts that are alike enough.
+
+    ``with_hubs`` also returns the others, the shingles that only one of the two has
+    (``edits``), and how many of them either text needs with the other as its hub.
+    """
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -205,47 +224,95 @@ def linked_pairs(pairs: DataFrame, docs: DataFrame, orders: list[Order]) -> Data
                     first.extend(order.first(some))
             # An id can name several texts; the keys tell which one is meant.
             meant = [len(s) > 0 and _set_key(s) == key for s, key in zip(sets, both)]
-            links = np.zeros(len(batch), dtype=bool)
+            rows, found = [], []
             for i, (x, y) in enumerate(zip(back[:len(batch)], back[len(batch):])):
+                if not (meant[x] and meant[y]):
+                    continue
                 a, b = sets[x], sets[y]
                 least = _least_shared(len(a), len(b))
-                if meant[x] and meant[y] and all(
-                        len(np.intersect1d(f[x], f[y], assume_unique=True)) >= least for f in firsts):
-                    shared = len(np.intersect1d(a, b, assume_unique=True))
-                    links[i] = 100 * shared >= LEAST_PERCENT * (len(a) + len(b) - shared)
-            yield batch.select(["a", "b"]).filter(pa.array(links))
+                close = all(len(np.intersect1d(f[x], f[y], assume_unique=True)) >= least for f in firsts)
+                if not (close or with_hubs):
+                    continue
+                shared = np.intersect1d(a, b, assume_unique=True)
+                linked = close and 100 * len(shared) >= LEAST_PERCENT * (len(a) + len(b) - len(shared))
+                if with_hubs:
+                    edits = np.setxor1d(a, b, assume_unique=True).view(np.int64)
+                    found.append((linked, edits, _edits_needed(len(edits), linked, len(a), len(b)),
+                                  _edits_needed(len(edits), linked, len(b), len(a))))
+                    rows.append(i)
+                elif linked:
+                    found.append((True, None, None, None))
+                    rows.append(i)
+            types = [pa.bool_(), pa.list_(pa.int64()), pa.int64(), pa.int64()]
+            yield pa.RecordBatch.from_arrays(
+                [*batch.select(["a", "b", "key_a", "key_b"]).take(pa.array(rows, pa.int64())).columns,
+                 *(pa.array([f[c] for f in found], t) for c, t in enumerate(types))],
+                ["a", "b", "key_a", "key_b", "linked", "edits", "needed_a", "needed_b"])
 
     id_type = docs.schema["id"].dataType.simpleString()
     with_a = pairs.join(docs.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
     with_b = with_a.join(docs.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
     return with_b.select("a", "b", "key_a", "key_b", "text_a", "text_b").mapInArrow(
-        compare, f"a {id_type}, b {id_type}")
+        compare, f"a {id_type}, b {id_type}, key_a long, key_b long, linked boolean, "
+                 "edits array<long>, needed_a long, needed_b long")
 
 
-def _apart(rows: DataFrame, others: DataFrame, whole: bool) -> DataFrame:
-    """Pairs that share a shingle, lie in different components and can share enough by their sizes.
+def _renamed(rows: DataFrame, *keys: str) -> DataFrame:
+    """``rows`` as the other side of a join on ``keys``."""
+    return rows.withColumnsRenamed({c: "b" if c == "id" else f"{c}_b" for c in rows.columns if c not in keys})
 
-    With ``whole``, ``others`` holds every row, so the shingles that a pair shares
-    can be counted, and pairs with too few are left out.
-    """
-    names = {"id": "b", "key": "key_b", "n": "n_b", "most": "most_b", "component": "component_b"}
+
+def _may_link() -> Column:
+    """Whether two joined rows lie in different components and can share enough by their sizes."""
     alike = (F.col("n") * 100 >= F.col("n_b") * LEAST_PERCENT) & (F.col("n_b") * 100 >= F.col("n") * LEAST_PERCENT)
     enough = F.least("most", "most_b") * (100 + LEAST_PERCENT) >= (F.col("n") + F.col("n_b")) * LEAST_PERCENT
-    pairs = rows.join(others.drop("weight").withColumnsRenamed(names), "shingle").where(
-        alike & enough & (F.col("component") != F.col("component_b")))
-    if whole:
-        def rest(n: str):
-            return F.ceil(F.col(n) * LEAST_PERCENT / 100) - 1
-
-        overlap = F.ceil(LEAST_PERCENT * (F.col("n") + F.col("n_b")) / (100 + LEAST_PERCENT))
-        pairs = pairs.where("id < b").groupBy("id", "b", "key", "key_b", "n", "n_b").agg(
-            F.sum("weight").alias("shared")).where(F.col("shared") >= overlap - F.greatest(rest("n"), rest("n_b")))
+    return alike & enough & (F.col("component") != F.col("component_b"))
+
+
+def _in_order(pairs: DataFrame) -> DataFrame:
+    """Different pairs, each with its smaller id first."""
     low = F.col("id") < F.col("b")
     return pairs.select(F.least("id", "b").alias("a"), F.greatest("id", "b").alias("b"),
                         F.when(low, F.col("key")).otherwise(F.col("key_b")).alias("key_a"),
                         F.when(low, F.col("key_b")).otherwise(F.col("key")).alias("key_b")).distinct()
 
 
+def _pairs_by_edits(rows: DataFrame, edits: DataFrame) -> DataFrame:
+    """Pairs with a common hub that differ from it in enough of the same shingles.
+
+    Of the first shingle that two lists of edits share, its places bound how many they share at all.
+    """
+    classes = rows.select("key", "id", "n", "most", "component").distinct()
+    several = edits.join(classes.select("key"), "key").groupBy("hub").count().where("count > 1").select("hub")
+    each = settle(edits.join(several, "hub").join(classes, "key").select(
+        "hub", *classes.columns, "needed", F.size("edits").alias("changed"), F.explode("edits").alias("edit")))
+    uses = each.groupBy("hub", "edit").agg(F.count("*").alias("uses"))
+    rarest = Window.partitionBy("hub", "key").orderBy("uses", "edit")
+    listed = settle(each.join(uses, ["hub", "edit"]).withColumn("place", F.row_number().over(rarest) - 1).where(
+        "uses > 1 and place < needed").drop("uses", "needed"))
+    shared = F.least(F.col("changed") - F.col("place"), F.col("changed_b") - F.col("place_b"))
+    apart = F.col("changed") + F.col("changed_b") - 2 * shared
+    near = apart * (100 + LEAST_PERCENT) <= (F.col("n") + F.col("n_b")) * (100 - LEAST_PERCENT)
+    return _in_order(listed.join(_renamed(listed, "hub", "edit"), ["hub", "edit"]).where(
+        _may_link() & near & (F.col("id") < F.col("b"))))
+
+
+def _pairs_without_hub(rows: DataFrame) -> DataFrame:
+    """Pairs that share enough first shingles, none of them with a hub that both were compared with."""
+    common = F.lit(False)
+    for known in (c for c in rows.columns if c.startswith("known")):
+        common = common | (F.col(known) & F.col(f"{known}_b"))
+
+    def rest(n: str) -> Column:
+        return F.ceil(F.col(n) * LEAST_PERCENT / 100) - 1
+
+    overlap = F.ceil(LEAST_PERCENT * (F.col("n") + F.col("n_b")) / (100 + LEAST_PERCENT))
+    # A pair that also shares a shingle with a common hub may fall short here; it meets by its edits.
+    return _in_order(rows.join(_renamed(rows, "shingle"), "shingle").where(
+        _may_link() & ~common & (F.col("id") < F.col("b"))).groupBy("id", "b", "key", "key_b", "n", "n_b").agg(
+        F.sum("weight").alias("shared")).where(F.col("shared") >= overlap - F.greatest(rest("n"), rest("n_b"))))
+
+
 def _still_open(rows: DataFrame) -> DataFrame:
     """The rows of shingles that still have more than one component."""
     spread = rows.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"))
@@ -271,30 +338,42 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     able = reach.where("id is not null").where(F.col("most") * 100 >= F.col("n") * LEAST_PERCENT)
     shared = settle(met.join(able, "key"))
 
-    # Rows of one shingle meet through a hub, another one in each round, until
-    # few are left apart; then all pairs that are still apart meet.
     open_rows = shared.withColumn("component", F.col("id"))
-    links = tried = None
-    components = None
+    links = tried = edits = components = None
     for turn in range(HUB_ROUNDS + 1):
-        if turn < HUB_ROUNDS:
-            place = F.struct(F.lit(0.0) if turn else 1 - F.col("most") / F.col("n"), F.xxhash64("id", F.lit(turn)))
-            other = settle(open_rows.groupBy("shingle").agg(
-                F.min(F.struct(place.alias("place"), "id", "key", "n", "most", "component")).alias("hub"))).select("shingle", "hub.*")
+        with_hubs = turn < HUB_ROUNDS
+        if with_hubs:
+            # First the most central class, then one that the first hub was not compared with.
+            place = F.col(f"known{turn - 1}").cast("double") if turn else 1 - F.col("most") / F.col("n")
+            hubs = settle(open_rows.groupBy("shingle").agg(F.min(F.struct(
+                place.alias("place"), F.xxhash64("id", F.lit(turn)), "id", "key", "n", "most", "component")).alias("hub"))
+                .select("shingle", *(f"hub.{c}" for c in ("id", "key", "n", "most", "component"))))
+            pairs = _in_order(open_rows.join(_renamed(hubs, "shingle"), "shingle").where(_may_link()))
         else:
-            other = open_rows
-        pairs = _apart(open_rows, other.drop("place"), whole=turn == HUB_ROUNDS)
+            pairs = _pairs_by_edits(open_rows, edits).unionByName(_pairs_without_hub(open_rows)).distinct()
         if tried is not None:
-            pairs = pairs.join(tried, ["a", "b"], "left_anti").select(*pairs.columns)
+            pairs = pairs.join(tried, pairs.columns, "left_anti")
         pairs = settle(pairs)
-        found = settle(linked_pairs(pairs, rows, orders[1:]))
-        tried = pairs.select("a", "b") if tried is None else tried.unionByName(pairs.select("a", "b"))
+        tried = pairs if tried is None else tried.unionByName(pairs)
+        compared = settle(compared_pairs(pairs, rows, orders[1:], with_hubs))
+        if with_hubs:
+            seen = [compared.select(F.col(f"key_{x}").alias("key"), F.col(f"key_{y}").alias("hub"), "edits",
+                                    F.col(f"needed_{x}").alias("needed")) for x, y in ("ab", "ba")]
+            seen = seen[0].unionByName(seen[1]).dropDuplicates(["key", "hub"])
+            edits = settle(seen if edits is None else edits.unionByName(seen).dropDuplicates(["key", "hub"]))
+            of_hub = open_rows.join(hubs.select("shingle", F.col("key").alias("hub")), "shingle").join(
+                edits.select("key", "hub", F.lit(True).alias("seen")), ["key", "hub"], "left")
+            open_rows = of_hub.withColumn(
+                f"known{turn}", F.coalesce("seen", F.col("key") == F.col("hub"))).drop("hub", "seen")
+        found = compared.where("linked").select("a", "b")
         if links is None or not found.isEmpty():
             links = found if links is None else links.unionByName(found)
             components = connected_components(links)
-            placed = open_rows.drop("component").join(components.withColumnRenamed("node", "id"), "id", "left") \
-                .withColumn("component", F.coalesce("component", "id"))
-            open_rows = _still_open(settle(placed))
+        if not with_hubs:
+            break
+        placed = open_rows.drop("component").join(components.withColumnRenamed("node", "id"), "id", "left") \
+            .withColumn("component", F.coalesce("component", "id"))
+        open_rows = _still_open(settle(placed))
         if open_rows.isEmpty():
             break
 
