@@ -20,8 +20,8 @@ every order; a line that a third of the corpus shares then brings no pairs toget
 5. Pairs of different components that share a shingle but no hub are all compared,
    so no link between components is lost.
 
-A class shares no more than its set without the first shingles that only it holds.
-Pairs for which that is too little are never made.
+Two classes share no more first shingles than either has in common with any class, and
+beyond those no more than the rest of one set. Pairs for which that is too little are never made.
 
 A text with fewer than five words is one shingle. NULL, empty and blank texts have
 none, link with nothing and keep their own id. Rows without an id link with nothing
@@ -262,10 +262,24 @@ def _renamed(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.withColumnsRenamed({c: "b" if c == "id" else f"{c}_b" for c in rows.columns if c not in keys})
 
 
+def _rest(n: str) -> Column:
+    """How many shingles a set of size ``n`` has besides its first ones."""
+    return F.ceil(F.col(n) * LEAST_PERCENT / 100) - 1
+
+
+def _overlap() -> Column:
+    """How many shingles two joined rows share at least if they are alike enough."""
+    return F.ceil(LEAST_PERCENT * (F.col("n") + F.col("n_b")) / (100 + LEAST_PERCENT))
+
+
 def _may_link() -> Column:
-    """Whether two joined rows lie in different components and can share enough by their sizes."""
+    """Whether two joined rows lie in different components and can share enough.
+
+    Beyond the first shingles that both hold, they share at most the rest of the set
+    whose first shingles end earlier; that can be either.
+    """
     alike = (F.col("n") * 100 >= F.col("n_b") * LEAST_PERCENT) & (F.col("n_b") * 100 >= F.col("n") * LEAST_PERCENT)
-    enough = F.least("most", "most_b") * (100 + LEAST_PERCENT) >= (F.col("n") + F.col("n_b")) * LEAST_PERCENT
+    enough = F.least("held", "held_b") + F.greatest(_rest("n"), _rest("n_b")) >= _overlap()
     return alike & enough & (F.col("component") != F.col("component_b"))
 
 
@@ -282,7 +296,7 @@ def _pairs_by_edits(rows: DataFrame, edits: DataFrame) -> DataFrame:
 
     Of the first shingle that two lists of edits share, its places bound how many they share at all.
     """
-    classes = rows.select("key", "id", "n", "most", "component").distinct()
+    classes = rows.select("key", "id", "n", "held", "component").distinct()
     several = edits.join(classes.select("key"), "key").groupBy("hub").count().where("count > 1").select("hub")
     each = settle(edits.join(several, "hub").join(classes, "key").select(
         "hub", *classes.columns, "needed", F.size("edits").alias("changed"), F.explode("edits").alias("edit")))
@@ -303,14 +317,10 @@ def _pairs_without_hub(rows: DataFrame) -> DataFrame:
     for known in (c for c in rows.columns if c.startswith("known")):
         common = common | (F.col(known) & F.col(f"{known}_b"))
 
-    def rest(n: str) -> Column:
-        return F.ceil(F.col(n) * LEAST_PERCENT / 100) - 1
-
-    overlap = F.ceil(LEAST_PERCENT * (F.col("n") + F.col("n_b")) / (100 + LEAST_PERCENT))
     # A pair that also shares a shingle with a common hub may fall short here; it meets by its edits.
     return _in_order(rows.join(_renamed(rows, "shingle"), "shingle").where(
         _may_link() & ~common & (F.col("id") < F.col("b"))).groupBy("id", "b", "key", "key_b", "n", "n_b").agg(
-        F.sum("weight").alias("shared")).where(F.col("shared") >= overlap - F.greatest(rest("n"), rest("n_b"))))
+        F.sum("weight").alias("shared")).where(F.col("shared") >= _overlap() - F.greatest(_rest("n"), _rest("n_b"))))
 
 
 def _still_open(rows: DataFrame) -> DataFrame:
@@ -331,12 +341,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     orders = [Order(frequent, salt) for salt in range(ORDERS)]
     buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     met = settle(shared_shingles(texts, orders[0], buckets))
-    rest = F.ceil(F.col("n") * LEAST_PERCENT / 100) - 1  # all but the first shingles
-    reach = classes.join(met.groupBy("key").agg(F.sum("weight").alias("held")), "key").select(
-        "key", "id", "n", (rest + F.col("held")).alias("most"))
-    # A class can link at best with a set that holds only what it shares itself.
-    able = reach.where("id is not null").where(F.col("most") * 100 >= F.col("n") * LEAST_PERCENT)
-    shared = settle(met.join(able, "key"))
+    held = met.groupBy("key").agg(F.sum("weight").alias("held"))
+    shared = settle(met.join(classes.where("id is not null").join(held, "key"), "key"))
 
     open_rows = shared.withColumn("component", F.col("id"))
     links = tried = edits = components = None
@@ -344,10 +350,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         with_hubs = turn < HUB_ROUNDS
         if with_hubs:
             # First the most central class, then one that the first hub was not compared with.
-            place = F.col(f"known{turn - 1}").cast("double") if turn else 1 - F.col("most") / F.col("n")
+            place = F.col(f"known{turn - 1}").cast("double") if turn else 1 - (_rest("n") + F.col("held")) / F.col("n")
             hubs = settle(open_rows.groupBy("shingle").agg(F.min(F.struct(
-                place.alias("place"), F.xxhash64("id", F.lit(turn)), "id", "key", "n", "most", "component")).alias("hub"))
-                .select("shingle", *(f"hub.{c}" for c in ("id", "key", "n", "most", "component"))))
+                place.alias("place"), F.xxhash64("id", F.lit(turn)), "id", "key", "n", "held", "component")).alias("hub"))
+                .select("shingle", *(f"hub.{c}" for c in ("id", "key", "n", "held", "component"))))
             pairs = _in_order(open_rows.join(_renamed(hubs, "shingle"), "shingle").where(_may_link()))
         else:
             pairs = _pairs_by_edits(open_rows, edits).unionByName(_pairs_without_hub(open_rows)).distinct()
