@@ -11,7 +11,9 @@ size that they can't reach it never meet: sizes are cut into classes, and a set
 compared inside its own and the next class. There, two sets must share one of
 their rarest signatures before they are compared.
 
-A text without any such chain has its beginning as the one signature, an empty
+A text without any such chain, such as a list or one in capitals, has a signature for
+every ``CHAIN`` words in a row, and one of fewer words for every ``RUN`` characters in a
+row, so scripts without spaces are covered whole; a still shorter text is one signature. An empty
 or NULL text has an empty fingerprint; two empty fingerprints are alike (1). Equal
 texts have equal fingerprints. An empty table gives an empty result. Where
 the next id names several rows, a document has a result for each. Only the id and text
@@ -35,6 +37,7 @@ ANCHORS = (
     "auf das dem den der die ein eine im ist mit nicht sich sie und von zu "
     "al como con del el es los las no o para por se su y").split()
 CHAIN = 3
+RUN = 8
 _MARK = "\u0001"
 
 
@@ -49,6 +52,14 @@ def _common_words() -> str:
 
 # The words after a mark; the look-ahead lets chains overlap.
 _FOLLOWING = f"{_MARK}(?=((?:[\\s{_MARK}]*+[^\\s{_MARK}]++){{{CHAIN}}}))"
+# Words or characters in a row, from each word or character on.
+_WORDS = f"(?<!\\S)(?=(\\S++(?:\\s++\\S++){{{CHAIN - 1}}}))"
+_CHARACTERS = f"(?s)(?=(.{{{RUN}}}))"
+
+
+def _hashes(text: str, pattern: str) -> Column:
+    """The distinct hashes of what ``pattern`` finds in column ``text``."""
+    return F.array_distinct(F.transform(F.regexp_extract_all(text, F.lit(pattern), F.lit(1)), lambda part: F.hash(part)))
 
 
 def with_signatures(rows: DataFrame, text: str, name: str) -> DataFrame:
@@ -58,11 +69,11 @@ def with_signatures(rows: DataFrame, text: str, name: str) -> DataFrame:
     """
     marked, found = f"_{name}_marked", f"_{name}_found"
     rows = rows.withColumn(marked, F.regexp_replace(text, _common_words(), _MARK))
-    chains = F.regexp_extract_all(marked, F.lit(_FOLLOWING), F.lit(1))
-    rows = rows.withColumn(found, F.array_distinct(F.transform(chains, lambda chain: F.hash(chain))))
-    start = F.trim(F.substring(marked, 1, 100))
+    rows = rows.withColumn(found, _hashes(marked, _FOLLOWING))
+    for pattern in (_WORDS, _CHARACTERS):
+        rows = rows.withColumn(found, F.when(F.size(found) > 0, F.col(found)).otherwise(_hashes(text, pattern)))
     return rows.withColumn(name, F.when(F.size(found) > 0, F.col(found)).when(
-        F.length(marked) > 0, F.array(F.hash(start))).otherwise(F.array().cast("array<int>"))).drop(marked, found)
+        F.length(text) > 0, F.array(F.hash(text))).otherwise(F.array().cast("array<int>"))).drop(marked, found)
 
 
 def fingerprint(found: Column) -> Column:
