@@ -9,9 +9,10 @@ range by range (``functions.ranking``), never in one task.
 
 SMOTE (Chawla et al., 2002): every minority row gets its k nearest other
 minority rows by Euclidean distance on the unscaled features (ties by key).
-The exact search hashes rows into blocks of bounded size and compares every
-pair of blocks in a ``cogroup().applyInPandas`` task: distributed, but
-quadratic in the minority size. The hashed search compares rows only within
+The exact search orders rows by their most spread features and cuts them into
+blocks of bounded size. Each row is compared with its own block, then only with
+blocks whose feature ranges come as near as its k-th neighbour so far; no other
+block can hold a nearer row. The hashed search compares rows only within
 random-projection hash buckets (also split into bounded blocks); rows that
 find fewer than k candidates are hashed again with wider buckets, and only
 those still short get the exact search.
@@ -27,7 +28,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StringType, StructField, StructType
 
@@ -136,25 +137,58 @@ def _pairwise(queries: DataFrame, points: DataFrame, groups: Sequence[str], k: i
             .applyInPandas(lambda q, p: kernel(q, p), schema=_CAND_SCHEMA))
 
 
+def _blocks_in_reach(row: Column, reach: Column, lows: np.ndarray, highs: np.ndarray) -> Column:
+    """The blocks whose feature ranges are at most ``reach`` away from ``row``."""
+    @F.pandas_udf("array<int>")
+    def near(rows: pd.Series, reaches: pd.Series) -> pd.Series:
+        found = []
+        for x, most in zip(rows, reaches):
+            gaps = np.maximum(np.maximum(lows - x, x - highs), 0.0)
+            # Rounding must not hide a neighbour; a NaN bound rules nothing out.
+            found.append(np.flatnonzero(~(np.sqrt((gaps ** 2).sum(axis=1)) * (1 - 1e-9) > most)))
+        return pd.Series(found)
+    return near(row, reach)
+
+
 def exact_neighbours(minority: DataFrame, k: int, key: str = KEY, features: str = "features",
                      block_rows: int = 2048, n_rows: int | None = None) -> DataFrame:
     """``q_key, neighbours`` (up to k nearest other rows, nearest first) by exact search."""
     n_rows = n_rows if n_rows is not None else minority.count()
-    # Enough blocks that the block pairs keep every core busy.
-    cores = minority.sparkSession.sparkContext.defaultParallelism
-    blocks = max(1, math.ceil(n_rows / block_rows), min(math.ceil(math.sqrt(cores)),
-                                                        math.ceil(n_rows / 64)))
-    base = minority.select(F.col(key).alias("_k"), F.col(features).alias("_f"),
-                           F.pmod(F.xxhash64(F.col(key)), F.lit(blocks)).alias("_b"))
-    every = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
-    queries = base.select(F.col("_b").alias("lb"), every.alias("rb"),
-                          F.col("_k").alias("q_key"), F.col("_f").alias("q_features"))
-    points = base.select(every.alias("lb"), F.col("_b").alias("rb"),
-                         F.col("_k").alias("p_key"), F.col("_f").alias("p_features"))
+    # Enough blocks to keep every core busy.
     cores = minority.sparkSession.sparkContext.defaultParallelism
-    pairs = _pairwise(queries, points, ["lb", "rb"], k, partitions=min(blocks * blocks,
-                                                                      max(cores, 1) * 4))
-    return _top_k(pairs, k)
+    blocks = max(1, math.ceil(n_rows / block_rows), min(cores, math.ceil(n_rows / 64)))
+    rows = minority.select(F.col(key).alias("_k"), F.col(features).alias("_f"))
+    first = rows.select(F.size("_f")).first()
+    each = [F.col("_f")[i] for i in range(first[0] if first else 0)]
+    spread = rows.agg(F.array(*[F.coalesce(F.stddev_pop(x), F.lit(0.0)) for x in each])).first()[0]
+    widest = sorted(range(len(each)), key=lambda i: -spread[i])
+    ranked = global_rank(rows, [*(F.asc(each[i]) for i in widest), F.asc("_k")], name="_pos")
+    base = ranked.select("_k", "_f", F.floor((F.col("_pos") - 1) * blocks / n_rows).cast("int").alias("_b"))
+
+    def asking(queries: DataFrame) -> DataFrame:
+        return queries.select("lb", "rb", F.col("_k").alias("q_key"), F.col("_f").alias("q_features"))
+
+    def compared(queries: DataFrame, pairs: DataFrame) -> DataFrame:
+        points = pairs.join(base, F.col("rb") == F.col("_b")).select(
+            "lb", "rb", F.col("_k").alias("p_key"), F.col("_f").alias("p_features"))
+        return _pairwise(asking(queries), points, ["lb", "rb"], k, partitions=max(blocks, cores * 4))
+
+    own = base.select(F.col("_b").alias("lb"), F.col("_b").alias("rb"), "_k", "_f")
+    best = _top_k(compared(own, own.select("lb", "rb").distinct()), k).checkpoint()
+    if blocks == 1:
+        return best
+    # One row per block reaches the driver.
+    ranges = base.groupBy("_b").agg(F.array(*map(F.min, each)), F.array(*map(F.max, each))).orderBy("_b").collect()
+    lows, highs = (np.array([r[c] for r in ranges], dtype=np.float64) for c in (1, 2))
+    enough = F.size("neighbours") >= min(k, n_rows - 1)
+    reach = F.when(enough, F.element_at("neighbours", -1)["dist"]).otherwise(F.lit(float("inf")))
+    visits = (base.join(best.select(F.col("q_key").alias("_k"), reach.alias("_reach")), "_k", "left")
+              .withColumn("_reach", F.coalesce("_reach", F.lit(float("inf"))))
+              .select(F.col("_b").alias("lb"), "_k", "_f",
+                      F.explode(_blocks_in_reach(F.col("_f"), F.col("_reach"), lows, highs)).alias("rb"))
+              .where("lb != rb").checkpoint())
+    others = compared(visits, visits.select("lb", "rb").distinct())
+    return _top_k(others.unionByName(_as_candidates(best)), k)
 
 
 def _bucket_candidates(vec: DataFrame, queries_of: DataFrame, k: int, bucket_length: float,
@@ -243,21 +277,18 @@ def _uniform(*parts) -> F.Column:
     return (F.pmod(F.xxhash64(*parts), F.lit(1 << 53)).cast("double") / float(1 << 53))
 
 
-EXACT_SEARCH_LIMIT = 200_000
 COPY_CHUNK = 4096
 
 
 def smote(train: DataFrame, k: int = config.SMOTE_K, seed: int = config.SEED,
           label: str = config.LABEL_COL, key: str = KEY, features: str = "features",
-          approximate: bool | None = False, exact_limit: int = EXACT_SEARCH_LIMIT,
-          **lsh_options) -> DataFrame:
+          approximate: bool = False, **lsh_options) -> DataFrame:
     """Grow the minority class to the majority's size with interpolated synthetic rows.
 
     Output: ``customer_id`` (NULL for synthetic rows), the label, ``synthetic``
     and ``features``. Original rows are kept unchanged. Only the rows given
-    are used, so pass the training part of a split. ``approximate=None``
-    chooses: the exact search up to ``exact_limit`` minority rows (its cost
-    grows with the square of that count), hashed candidates above.
+    are used, so pass the training part of a split. Neighbours are exact at
+    every size unless ``approximate`` asks for hashed candidates.
     """
     base = train.select(F.col(key).cast("string").alias(key), F.col(label).cast("int").alias(label),
                         F.col(features).cast("array<double>").alias(features))
@@ -272,8 +303,6 @@ def smote(train: DataFrame, k: int = config.SMOTE_K, seed: int = config.SEED,
     deficit = n_max - n_min
     k_eff = max(0, min(k, n_min - 1))
     minority = base.where(F.col(label) == minority_label)
-    if approximate is None:
-        approximate = n_min > exact_limit
 
     if k_eff > 0:
         neighbours = (lsh_neighbours(minority, k_eff, key, features, **lsh_options) if approximate

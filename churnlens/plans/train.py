@@ -44,14 +44,12 @@ def modelling_split(spark: SparkSession, data_dir: str, rebuild: bool = False) -
 
 
 def oversampled_training_set(spark: SparkSession, data_dir: str, rebuild: bool = False,
-                             approximate: bool | None = None) -> DataFrame:
+                             approximate: bool = False) -> DataFrame:
     """The training part after SMOTE (``synthetic`` marks new rows), stored once.
 
-    By default the neighbour search is exact for a minority class of up to
-    ``sampling.EXACT_SEARCH_LIMIT`` rows and hashed above that.
+    The neighbour search is exact unless ``approximate`` asks for the hashed one.
     """
-    kind = {None: "training_oversampled", True: "training_lsh", False: "training_smote"}
-    path = snapshot(spark, data_dir, kind[approximate])
+    path = snapshot(spark, data_dir, "training_lsh" if approximate else "training_smote")
     if not rebuild:
         stored = read_committed(spark, path)
         if stored is not None:

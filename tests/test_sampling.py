@@ -53,6 +53,27 @@ def test_exact_neighbours_match_brute_force(spark):
         assert got[key] == [k for _, k in order[:5]], key
 
 
+def test_exact_search_skips_far_blocks(spark, monkeypatch):
+    """Made-up rows in groups far apart: most pairs are never compared."""
+    df, x = _points(spark, n=320)
+    far = df.where("is_churned = 1").withColumn("features", F.transform(
+        "features", lambda v: v + F.floor(F.substring("customer_id", 2, 3).cast("int") / 32) * 1000))
+    pairwise, compared = sa._pairwise, []
+
+    def counted(queries, points, groups, k, partitions=None):
+        sizes = points.groupBy(*groups).count()
+        compared.append(queries.join(sizes, groups).agg(F.sum("count")).first()[0] or 0)
+        return pairwise(queries, points, groups, k, partitions)
+
+    monkeypatch.setattr(sa, "_pairwise", counted)
+    found = {r.q_key: [n.n_key for n in r.neighbours] for r in sa.exact_neighbours(far, 5, block_rows=16).collect()}
+    rows = {r.customer_id: np.array(r.features) for r in far.collect()}
+    for key, row in rows.items():
+        order = sorted((np.sqrt(((row - other) ** 2).sum()), name) for name, other in rows.items() if name != key)
+        assert found[key] == [name for _, name in order[:5]]
+    assert sum(compared) < 0.2 * len(x) ** 2
+
+
 def test_smote_invariants(spark):
     df, x = _points(spark)
     out = sa.smote(df, k=5, seed=42)
