@@ -2,7 +2,8 @@
 
 A document's place is a hash of its id. The directory is addressed by the
 leading bits of that hash: one bucket holds everything at depth 0, and only a
-bucket over the limit splits on its next bit, until each fits.
+bucket over the limit splits on its next bit, until each fits. ``write_shards`` writes the
+documents by these labels, one Parquet folder for each shard.
 
 Bytes are those of the UTF-8 text; NULL and empty texts have 0 and still get a
 shard. A document larger than the limit ends in a bucket of its own kind with
@@ -12,14 +13,18 @@ part. An empty table gives an empty result. Only the id and text columns are rea
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlens.llm.tables import read_documents, settle
+from churnlens.session import workspace
 
 SHARD_BYTES = 256 << 20
 MAX_DEPTH = 62
 _STEP = 8  # bits that one pass looks ahead
+_FILES = 8  # files of a shard, written by different tasks
 
 
 def _prefix(place: Column, depth: Column) -> Column:
@@ -84,6 +89,28 @@ def assign_shards(docs: DataFrame, limit: int = SHARD_BYTES, id_col: str = "doc_
         (F.col("shard_bytes") <= limit).alias("fits"))
 
 
+def write_shards(docs: DataFrame, path: str, limit: int = SHARD_BYTES, id_col: str = "doc_id",
+                 text_col: str = "text") -> DataFrame:
+    """Write ``docs`` to the new folder ``path``, one folder ``shard=s<bits>`` for each shard; read them back."""
+    labels = settle(assign_shards(docs, limit, id_col, text_col).select("shard").distinct())
+    depths = [r[0] for r in labels.select(F.length("shard")).distinct().collect()]  # at most 63 numbers
+    place = F.shiftrightunsigned(F.xxhash64(F.col(id_col), F.col(text_col)), 64 - MAX_DEPTH)
+    # No shard's bits begin another's, so each place has one shard.
+    bits = F.lpad(F.bin(place), MAX_DEPTH, F.lit("0"))
+    dealt = docs.withColumn("_bits", bits).withColumn(
+        "_depth", F.explode(F.array(*map(F.lit, depths)).cast("array<int>"))).withColumn(
+        "shard", F.col("_bits").substr(F.lit(1), F.col("_depth"))).drop("_depth").join(labels, "shard")
+    dealt.withColumn("shard", F.concat(F.lit("s"), "shard")).repartition(
+        "shard", F.pmod(F.hash("_bits"), F.lit(_FILES))).select(
+        *docs.columns, "shard").write.partitionBy("shard").parquet(path)
+    return docs.sparkSession.read.schema(docs.withColumn("shard", F.lit("")).schema).parquet(path)
+
+
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The shard of every document, none above 256 MB of text unless a single document is."""
-    return assign_shards(read_documents(spark, data_dir, "doc_id", "text"))
+    """Write all documents by shard, none above 256 MB of text unless a single document is; the shard of each."""
+    written = write_shards(read_documents(spark, data_dir), workspace(spark, data_dir, "shards", uuid.uuid4().hex))
+    rows = written.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+                          F.expr("substring(shard, 2)").alias("shard"))
+    sizes = settle(rows.groupBy("shard").agg(F.sum("n_bytes").alias("shard_bytes")))
+    return rows.join(sizes, "shard").select(
+        "doc_id", "n_bytes", "shard", "shard_bytes", (F.col("shard_bytes") <= SHARD_BYTES).alias("fits"))
