@@ -33,7 +33,6 @@ from churnlens.llm.tables import read_documents, settle
 
 ARITY = 3
 LEVELS = 6
-_BLOCK = ARITY ** LEVELS
 _STEPS = "array<struct<left:string,right:string>>"
 _STEP_TYPE = pa.struct([("left", pa.string()), ("right", pa.string())])
 
@@ -69,7 +68,7 @@ class OpenTree:
         return self.open[level][0], level
 
 
-def _grow(nodes: pa.Table) -> pa.Table:
+def _grow(nodes: pa.Table, levels: int) -> pa.Table:
     """Append one block of nodes; adds each one's ``witness`` within the block, and the block's ``top``."""
     nodes = nodes.sort_by("position")
     first = nodes.column("position")[0].as_py()
@@ -77,7 +76,7 @@ def _grow(nodes: pa.Table) -> pa.Table:
     for digest in nodes.column("digest").to_pylist():
         tree.append(digest)
     # A block after the first, or a full one, has to reach the height of its neighbours.
-    top, height = tree.close(LEVELS if first or len(nodes) == _BLOCK else None)
+    top, height = tree.close(levels if first or len(nodes) == ARITY ** levels else None)
     steps = pa.array([{"left": a, "right": b} for level in tree.steps[:height] for a, b in level], _STEP_TYPE)
     offsets = np.cumsum([0, *map(len, tree.steps[:height])])[:height].astype(np.int64)
     places = offsets[None] + np.arange(len(nodes))[:, None] // ARITY ** np.arange(height)[None]
@@ -85,7 +84,11 @@ def _grow(nodes: pa.Table) -> pa.Table:
     return nodes.drop(["block"]).append_column("witness", witness).append_column("top", pa.array([top] * len(nodes)))
 
 
-def grow_trees(nodes: DataFrame) -> tuple[list[DataFrame], DataFrame]:
+def _block(levels: int) -> Column:
+    return F.expr(f"position DIV {ARITY ** levels}")
+
+
+def grow_trees(nodes: DataFrame, levels: int = LEVELS) -> tuple[list[DataFrame], DataFrame]:
     """Build a tree over the ``digest`` of each ``tree`` by ``position`` (0, 1, ...); further columns are carried.
 
     Returns the nodes appended in each pass with their ``witness`` in that pass,
@@ -95,28 +98,27 @@ def grow_trees(nodes: DataFrame) -> tuple[list[DataFrame], DataFrame]:
     while True:
         rest = [f for f in nodes.schema.fields]
         schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rest) + f", witness {_STEPS}, top string"
-        block = F.expr(f"position DIV {_BLOCK}")
-        grown = settle(nodes.withColumn("block", block).groupBy("tree", "block").applyInArrow(_grow, schema))
+        block = _block(levels)
+        grown = settle(nodes.withColumn("block", block).groupBy("tree", "block").applyInArrow(
+            lambda part: _grow(part, levels), schema))
         passes.append(grown)
-        nodes = grown.where(F.col("position") % _BLOCK == 0).select("tree", block.alias("position"), F.col("top").alias("digest"))
+        nodes = grown.where(F.col("position") % ARITY ** levels == 0).select("tree", block.alias("position"), F.col("top").alias("digest"))
         if nodes.where("position > 0").isEmpty():
             return passes, nodes.select("tree", "digest")
 
 
-def whole_witnesses(passes: Sequence[DataFrame], above: DataFrame | None = None) -> DataFrame:
+def whole_witnesses(passes: Sequence[DataFrame], above: DataFrame, levels: int = LEVELS) -> DataFrame:
     """The nodes of the first pass with their whole ``witness``.
 
     It ends in the witness that ``above`` has for the node's ``tree``, whose other columns are added.
     Witnesses are joined from the top down, so every key meets at most one block of nodes.
     """
-    carried = [c for c in above.columns if c not in ("tree", "witness")] if above is not None else []
-    upper = above.withColumn("block", F.lit(0).cast("long")) if above is not None else None
+    carried = [c for c in above.columns if c not in ("tree", "witness")]
+    upper = above.withColumn("block", F.lit(0).cast("long"))
     for grown in reversed(passes):
-        rows = grown.drop("top")
-        if upper is not None:
-            upper = upper.withColumnRenamed("witness", "more")
-            rows = rows.withColumn("block", F.expr(f"position DIV {_BLOCK}")).join(upper, ["tree", "block"]).withColumn(
-                "witness", F.concat("witness", "more")).drop("block", "more")
+        rows = grown.drop("top").withColumn("block", _block(levels)).join(
+            upper.withColumnRenamed("witness", "more"), ["tree", "block"]).withColumn(
+            "witness", F.concat("witness", "more")).drop("block", "more")
         upper = rows.select("tree", F.col("position").alias("block"), "witness", *carried)
     return rows
 
@@ -155,18 +157,18 @@ def proof_digest(witness: Column) -> Column:
     return F.sha2(F.array_join(F.transform(witness, lambda step: F.concat(step["left"], step["right"])), ""), 256)
 
 
-def build_manifest(leaves: DataFrame, id_col: str, group_col: str) -> DataFrame:
+def build_manifest(leaves: DataFrame, id_col: str, group_col: str, levels: int = LEVELS) -> DataFrame:
     """``leaves`` (id, group, ``leaf`` and more) with their ``witness``, ``subroot`` and ``root``."""
     # As text that is never NULL, groups can be joined, and rows without one come first.
     tree = F.coalesce(F.concat(F.lit("="), F.col(group_col).cast("string")), F.lit(""))
     rows = leaves.select(tree.alias("tree"), F.col(id_col).alias("id"), F.col("leaf").alias("digest"),
                          F.struct("*").alias("row"))
-    passes, subroots = grow_trees(numbered(rows, ["tree", "id", "digest"], within="tree"))
-    upper_passes, root = grow_trees(numbered(subroots.withColumnRenamed("tree", "group"), ["group"]).withColumn("tree", F.lit("")))
+    passes, subroots = grow_trees(numbered(rows, ["tree", "id", "digest"], within="tree"), levels)
+    upper_passes, root = grow_trees(numbered(subroots.withColumnRenamed("tree", "group"), ["group"]).withColumn("tree", F.lit("")), levels)
     above = settle(whole_witnesses(upper_passes, root.select(
-        "tree", F.col("digest").alias("root"), F.array().cast(_STEPS).alias("witness"))).select(
+        "tree", F.col("digest").alias("root"), F.array().cast(_STEPS).alias("witness")), levels).select(
         F.col("group").alias("tree"), F.col("digest").alias("subroot"), "root", "witness"))
-    return whole_witnesses(passes, above).select("row.*", "witness", "subroot", "root")
+    return whole_witnesses(passes, above, levels).select("row.*", "witness", "subroot", "root")
 
 
 DOCUMENT_COLUMNS = ("doc_id", "source", "lang", "n_chars", "text")
