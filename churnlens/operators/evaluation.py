@@ -80,6 +80,28 @@ def roc_auc(scored: DataFrame, score: str = SCORE, label: str = LABEL) -> DataFr
     return pairs.select(auc.alias("auc_roc"))
 
 
+def metrics_by_group(scored: DataFrame, group: str, cut: float = config.DEFAULT_THRESHOLD,
+                     score: str = SCORE, label: str = LABEL) -> DataFrame:
+    """Per ``group``: customers, churned, exact AUC (NULL with a single class), and
+    precision, recall and F1 when predicting 1 for ``score >= cut``."""
+    flagged = F.col("threshold") >= F.lit(cut)
+    counts = (scored.groupBy(group, F.col(score).alias("threshold"))
+              .agg(F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) != 1).alias("neg")))
+    cum = running_totals(counts, "threshold", [F.asc("threshold")], ["neg"], partition_cols=[group])
+    below = (F.col("cum_neg") - F.col("neg")).cast("double")
+    sums = cum.groupBy(group).agg(
+        F.sum("pos").alias("churned"), F.sum("neg").alias("stayed"),
+        F.sum(F.col("pos") * (below + 0.5 * F.col("neg"))).alias("wins"),
+        F.sum(F.when(flagged, F.col("pos")).otherwise(0)).alias("tp"),
+        F.sum(F.when(flagged, F.col("neg")).otherwise(0)).alias("fp"))
+    precision, recall = _div(F.col("tp"), F.col("tp") + F.col("fp")), _div(F.col("tp"), F.col("churned"))
+    auc = F.when((F.col("churned") > 0) & (F.col("stayed") > 0),
+                 F.col("wins") / (F.col("churned").cast("double") * F.col("stayed").cast("double")))
+    return sums.select(group, (F.col("churned") + F.col("stayed")).alias("customers"), "churned", auc.alias("auc_roc"),
+                       precision.alias("precision"), recall.alias("recall")).withColumn(
+        "f1", _f1(F.col("precision"), F.col("recall")))
+
+
 def _confusion(scored: DataFrame, predicted: Column, label: str, prefix: str) -> list[Column]:
     y = F.col(label) == 1
     return [
