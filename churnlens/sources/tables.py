@@ -11,9 +11,12 @@ from __future__ import annotations
 import os
 from collections.abc import Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+from operator import add
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from churnlens import config
 from churnlens.schemas import RAW_SCHEMAS
@@ -25,7 +28,7 @@ MULTILINE_TABLES = {"raw_order_reviews"}
 
 def read_source(spark: SparkSession, source_dir: str, name: str,
                 file_format: str = "parquet",
-                manifest: Mapping[str, str] | None = None) -> DataFrame:
+                manifest: Mapping[str, str] | None = None, multiline: bool | None = None) -> DataFrame:
     """One raw source with its declared schema: ``<name>.parquet``, or its CSV export.
 
     ``manifest`` maps export file names to table names when the CSV files
@@ -35,7 +38,7 @@ def read_source(spark: SparkSession, source_dir: str, name: str,
         return read_raw(spark, source_dir, name)
     files = [f for f, t in (manifest or {}).items() if t == name]
     path = os.path.join(source_dir, files[0] if files else f"{name}.csv")
-    return read_csv(spark, path, RAW_SCHEMAS[name], multiline=name in MULTILINE_TABLES)
+    return read_csv(spark, path, RAW_SCHEMAS[name], multiline=name in MULTILINE_TABLES if multiline is None else multiline)
 
 
 def _register(spark: SparkSession, name: str, path: str) -> None:
@@ -57,7 +60,8 @@ def _register(spark: SparkSession, name: str, path: str) -> None:
 def load_raw_tables(spark: SparkSession, source_dir: str, target_root: str,
                     names: Iterable[str] = config.RAW_TABLES,
                     file_format: str = "parquet",
-                    manifest: Mapping[str, str] | None = None, parallel: int = 4) -> DataFrame:
+                    manifest: Mapping[str, str] | None = None, parallel: int = 4,
+                    multiline: bool | None = None) -> DataFrame:
     """Load every source into a table of the same name, replacing old contents.
 
     Tables are Parquet folders under ``target_root``, registered in the
@@ -67,7 +71,7 @@ def load_raw_tables(spark: SparkSession, source_dir: str, target_root: str,
     paths = {name: f"{target_root.rstrip('/')}/{name}" for name in names}
 
     def load(name: str) -> int:
-        df = read_source(spark, source_dir, name, file_format, manifest)
+        df = read_source(spark, source_dir, name, file_format, manifest, multiline)
         df.write.mode("overwrite").parquet(paths[name])
         # Counting the written Parquet files reads only their footers.
         return spark.read.parquet(paths[name]).count()
@@ -82,6 +86,31 @@ def load_raw_tables(spark: SparkSession, source_dir: str, target_root: str,
                                  "table_name string, row_count bigint")
 
 
+def control_totals(df: DataFrame) -> DataFrame:
+    """One row that tells whether two copies of a table hold the same: ``row_count``, ``filled_values``
+    (neither NULL nor empty text) and ``text_characters`` (code points in all text fields)."""
+    texts = [f.name for f in df.schema.fields if isinstance(f.dataType, StringType)]
+    others = [f.name for f in df.schema.fields if f.name not in texts]
+    filled = [F.count(name) for name in others] + [F.count_if(F.length(name) > 0) for name in texts]
+    characters = [F.coalesce(F.sum(F.length(name).cast("long")), F.lit(0)) for name in texts]
+    return df.agg(F.count(F.lit(1)).alias("row_count"), reduce(add, filled).cast("long").alias("filled_values"),
+                  reduce(add, characters, F.lit(0)).cast("long").alias("text_characters"))
+
+
+def load_csv_exports(spark: SparkSession, source_dir: str, target_root: str,
+                     names: Iterable[str] = config.RAW_TABLES) -> DataFrame:
+    """Load headed CSV exports (``<name>.csv``, a file or a folder of parts) into typed tables.
+
+    Columns are matched by header name. Any text may hold line breaks, so a part is read by
+    one task: exports should come in many parts. Returns the control totals of each table,
+    counted from what was stored.
+    """
+    names = list(names)
+    load_raw_tables(spark, source_dir, target_root, names, "csv", multiline=True)
+    totals = [control_totals(spark.table(name)).select(F.lit(name).alias("table_name"), "*") for name in names]
+    return reduce(DataFrame.unionByName, totals)
+
+
 def read_table(spark: SparkSession, name: str, url: str | None = None,
                partition_column: str | None = None, num_partitions: int = 1) -> DataFrame:
     """Scan a whole stored table by name (file splits are read in parallel), or a
