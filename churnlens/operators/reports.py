@@ -34,9 +34,14 @@ def rank_by_risk(pred: DataFrame) -> DataFrame:
     return ranked.select(F.col("position").cast("bigint"), "customer_id", P)
 
 
-def top_risk_customers(pred: DataFrame, k: int = 10) -> DataFrame:
-    """The ``k`` most likely churners with tier, order count, review score and action."""
+def top_risk_customers(pred: DataFrame, k: int = 10, mart: DataFrame | None = None) -> DataFrame:
+    """The ``k`` most likely churners with tier, order count, review score and action.
+
+    Given the ``mart``, only the chosen customers' order count and score are read from it."""
     top = pred.orderBy(*by_risk()).limit(k)
+    if mart is not None:
+        context = mart.select("customer_id", "frequency", "avg_review_score")
+        top = top.join(context.join(F.broadcast(top.select("customer_id")), "customer_id", "left_semi"), "customer_id", "left")
     return _number(top).select("position", "customer_id", P, "risk_level", "frequency",
                                "avg_review_score", "action")
 

@@ -177,16 +177,16 @@ def test_golden_tree_reasons_and_records(spark, golden_dir):
     from tests.test_treeshap import golden_tree
 
     table = fe.prepare_features(mart.build_customer_mart(spark, golden_dir))
-    shap = ts.shap_values(table, golden_tree()).cache()
+    scores = spark.createDataFrame([("c1", 0.88079708), ("c2", 0.26894142), ("c3", 0.26894142)],
+                                   "customer_id string, churn_probability double")
+    shap = ts.attributions(table.join(scores, "customer_id"), golden_tree(), carried=["churn_probability"]).cache()
     reasons = {r.customer_id: (r.top_reason, r.action) for r in ex.reason_action(shap).collect()}
     assert reasons["c1"] == ("avg_freight", config.REASON_DEFAULT_ACTION)
     assert reasons["c2"][0] == "frequency" and reasons["c3"][0] == "frequency"
-    importance = {r.features: r.importance for r in ex.global_importance(shap).collect()}
+    importance = {r.features: r.importance for r in ex.global_importance(ts.long_form(shap)).collect()}
     assert importance["avg_freight"] == pytest.approx(0.9375)
     assert importance["late_delivery_count"] == pytest.approx(0.3125)
-    scores = spark.createDataFrame([("c1", 0.88079708), ("c2", 0.26894142), ("c3", 0.26894142)],
-                                   "customer_id string, churn_probability double")
-    records = {r.customer_id: r for r in ex.explanation_record(scores, shap).collect()}
+    records = {r.customer_id: r for r in ex.explanation_record(shap).collect()}
     c1 = records["c1"]
     assert c1.churn_probability == 0.8808 and c1.is_churned_pred == 1
     assert [d.feature for d in c1.shap_details][:2] == ["avg_freight", "late_delivery_count"]
