@@ -15,8 +15,8 @@ every order; a line that a third of the corpus shares then brings no pairs toget
    another hub.
 4. Two classes of different components that were compared with the same hub are
    alike enough only if they differ from the hub in some of the same shingles. They
-   meet by those, in an order of their own: the rarest difference first. Edits made
-   independently share few, so a large group of near copies hardly pairs up again.
+   meet by the first of those in the shingles' order, which puts rare ones first; no others are
+   kept. Edits made independently share few, so a large group of near copies hardly pairs up again.
 5. Pairs of different components that share a shingle but no hub are all compared,
    so no link between components is lost.
 
@@ -109,10 +109,12 @@ class Order:
     def __init__(self, frequent: HashTable, salt: int) -> None:
         self.frequent, self.salt = frequent, salt
 
+    def ranks(self, shingles: np.ndarray) -> np.ndarray:
+        group = self.frequent.look_up(shingles).astype(np.uint64)
+        return group << np.uint64(58) | mix(shingles, self.salt) >> np.uint64(6)
+
     def first(self, sets: list[np.ndarray]) -> list[np.ndarray]:
-        together = np.concatenate(sets) if sets else np.zeros(0, dtype=np.uint64)
-        group = self.frequent.look_up(together).astype(np.uint64)
-        ranks = group << np.uint64(58) | mix(together, self.salt) >> np.uint64(6)
+        ranks = self.ranks(np.concatenate(sets) if sets else np.zeros(0, dtype=np.uint64))
         at, found = 0, []
         for s in sets:
             own = ranks[at:at + len(s)]
@@ -207,8 +209,8 @@ def _edits_needed(changed: int, linked: bool, size: int, hub_size: int) -> int:
 def compared_pairs(pairs: DataFrame, docs: DataFrame, orders: list[Order], with_hubs: bool) -> DataFrame:
     """Which ``pairs`` (``a``, ``b``, ``key_a``, ``key_b``) of ids have texts that are alike enough.
 
-    ``with_hubs`` also returns the others, the shingles that only one of the two has
-    (``edits``), and how many of them either text needs with the other as its hub.
+    ``with_hubs`` also returns the others, how many shingles only one of the two has
+    (``changed``), and the first of these that either text needs with the other as its hub.
     """
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -236,25 +238,25 @@ def compared_pairs(pairs: DataFrame, docs: DataFrame, orders: list[Order], with_
                 shared = np.intersect1d(a, b, assume_unique=True)
                 linked = close and 100 * len(shared) >= LEAST_PERCENT * (len(a) + len(b) - len(shared))
                 if with_hubs:
-                    edits = np.setxor1d(a, b, assume_unique=True).view(np.int64)
-                    found.append((linked, edits, _edits_needed(len(edits), linked, len(a), len(b)),
-                                  _edits_needed(len(edits), linked, len(b), len(a))))
+                    edits = np.sort(orders[0].ranks(np.setxor1d(a, b, assume_unique=True))).view(np.int64)
+                    found.append((linked, len(edits), edits[:_edits_needed(len(edits), linked, len(a), len(b))],
+                                  edits[:_edits_needed(len(edits), linked, len(b), len(a))]))
                     rows.append(i)
                 elif linked:
                     found.append((True, None, None, None))
                     rows.append(i)
-            types = [pa.bool_(), pa.list_(pa.int64()), pa.int64(), pa.int64()]
+            types = [pa.bool_(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64())]
             yield pa.RecordBatch.from_arrays(
                 [*batch.select(["a", "b", "key_a", "key_b"]).take(pa.array(rows, pa.int64())).columns,
                  *(pa.array([f[c] for f in found], t) for c, t in enumerate(types))],
-                ["a", "b", "key_a", "key_b", "linked", "edits", "needed_a", "needed_b"])
+                ["a", "b", "key_a", "key_b", "linked", "changed", "edits_a", "edits_b"])
 
     id_type = docs.schema["id"].dataType.simpleString()
     with_a = pairs.join(docs.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
     with_b = with_a.join(docs.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
     return with_b.select("a", "b", "key_a", "key_b", "text_a", "text_b").mapInArrow(
         compare, f"a {id_type}, b {id_type}, key_a long, key_b long, linked boolean, "
-                 "edits array<long>, needed_a long, needed_b long")
+                 "changed long, edits_a array<long>, edits_b array<long>")
 
 
 def _renamed(rows: DataFrame, *keys: str) -> DataFrame:
@@ -298,12 +300,8 @@ def _pairs_by_edits(rows: DataFrame, edits: DataFrame) -> DataFrame:
     """
     classes = rows.select("key", "id", "n", "held", "component").distinct()
     several = edits.join(classes.select("key"), "key").groupBy("hub").count().where("count > 1").select("hub")
-    each = settle(edits.join(several, "hub").join(classes, "key").select(
-        "hub", *classes.columns, "needed", F.size("edits").alias("changed"), F.explode("edits").alias("edit")))
-    uses = each.groupBy("hub", "edit").agg(F.count("*").alias("uses"))
-    rarest = Window.partitionBy("hub", "key").orderBy("uses", "edit")
-    listed = settle(each.join(uses, ["hub", "edit"]).withColumn("place", F.row_number().over(rarest) - 1).where(
-        "uses > 1 and place < needed").drop("uses", "needed"))
+    listed = settle(edits.join(several, "hub").join(classes, "key").select(
+        "hub", *classes.columns, "changed", F.posexplode("edits").alias("place", "edit")))
     shared = F.least(F.col("changed") - F.col("place"), F.col("changed_b") - F.col("place_b"))
     apart = F.col("changed") + F.col("changed_b") - 2 * shared
     near = apart * (100 + LEAST_PERCENT) <= (F.col("n") + F.col("n_b")) * (100 - LEAST_PERCENT)
@@ -363,8 +361,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         tried = pairs if tried is None else tried.unionByName(pairs)
         compared = settle(compared_pairs(pairs, rows, orders[1:], with_hubs))
         if with_hubs:
-            seen = [compared.select(F.col(f"key_{x}").alias("key"), F.col(f"key_{y}").alias("hub"), "edits",
-                                    F.col(f"needed_{x}").alias("needed")) for x, y in ("ab", "ba")]
+            seen = [compared.select(F.col(f"key_{x}").alias("key"), F.col(f"key_{y}").alias("hub"), "changed",
+                                    F.col(f"edits_{x}").alias("edits")) for x, y in ("ab", "ba")]
             seen = seen[0].unionByName(seen[1]).dropDuplicates(["key", "hub"])
             edits = settle(seen if edits is None else edits.unionByName(seen).dropDuplicates(["key", "hub"]))
             of_hub = open_rows.join(hubs.select("shingle", F.col("key").alias("hub")), "shingle").join(
