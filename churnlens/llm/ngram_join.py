@@ -15,8 +15,8 @@ every order; a line that a third of the corpus shares then brings no pairs toget
    another hub.
 4. Two classes of different components that were compared with the same hub are
    alike enough only if they differ from the hub in some of the same shingles. They
-   meet by the first of those in the shingles' order, which puts rare ones first; no others are
-   kept. Edits made independently share few, so a large group of near copies hardly pairs up again.
+   meet by those, the rarest difference first. Edits made
+   independently share few, so a large group of near copies hardly pairs up again.
 5. Pairs of different components that share a shingle but no hub are all compared,
    so no link between components is lost.
 
@@ -39,7 +39,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from churnlens.llm.components import connected_components
-from churnlens.llm.tables import read_documents, settle
+from churnlens.llm.tables import read_documents, settle, small_batches
 from churnlens.llm.words import HashTable, mix, split_words
 
 SHINGLE_WORDS = 5
@@ -47,6 +47,10 @@ LEAST_PERCENT = 80
 ORDERS = 2
 FREQUENT_SHINGLES = 1 << 17
 HUB_ROUNDS = 2
+#: Jaccard distances from a hub up to which a set is near it, and from which it is far. They overlap by as much as
+#: sets that are alike enough can differ, so no pair falls between.
+NEAR_PERCENT = 60
+FAR_PERCENT = NEAR_PERCENT - (100 - LEAST_PERCENT)
 _GROUP_SHINGLES = 2_000_000
 
 
@@ -210,7 +214,8 @@ def compared_pairs(pairs: DataFrame, docs: DataFrame, orders: list[Order], with_
     """Which ``pairs`` (``a``, ``b``, ``key_a``, ``key_b``) of ids have texts that are alike enough.
 
     ``with_hubs`` also returns the others, how many shingles only one of the two has
-    (``changed``), and the first of these that either text needs with the other as its hub.
+    (``changed``), how many of these either text needs with the other as its hub, and
+    these themselves: all (``near``) unless the texts are far apart, and the first that each needs unless they are close.
     """
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -239,24 +244,26 @@ def compared_pairs(pairs: DataFrame, docs: DataFrame, orders: list[Order], with_
                 linked = close and 100 * len(shared) >= LEAST_PERCENT * (len(a) + len(b) - len(shared))
                 if with_hubs:
                     edits = np.sort(orders[0].ranks(np.setxor1d(a, b, assume_unique=True))).view(np.int64)
-                    found.append((linked, len(edits), edits[:_edits_needed(len(edits), linked, len(a), len(b))],
-                                  edits[:_edits_needed(len(edits), linked, len(b), len(a))]))
+                    needed = [_edits_needed(len(edits), linked, len(x), len(y)) for x, y in ((a, b), (b, a))]
+                    apart = 100 * len(edits) / (len(edits) + len(shared))
+                    found.append((linked, len(edits), *needed, edits if apart <= NEAR_PERCENT else None,
+                                  *(edits[:n] if apart >= FAR_PERCENT else None for n in needed)))
                     rows.append(i)
                 elif linked:
-                    found.append((True, None, None, None))
+                    found.append((True, *[None] * 6))
                     rows.append(i)
-            types = [pa.bool_(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64())]
+            types = [pa.bool_(), *[pa.int64()] * 3, *[pa.list_(pa.int64())] * 3]
             yield pa.RecordBatch.from_arrays(
                 [*batch.select(["a", "b", "key_a", "key_b"]).take(pa.array(rows, pa.int64())).columns,
                  *(pa.array([f[c] for f in found], t) for c, t in enumerate(types))],
-                ["a", "b", "key_a", "key_b", "linked", "changed", "edits_a", "edits_b"])
+                ["a", "b", "key_a", "key_b", "linked", "changed", "needed_a", "needed_b", "near", "far_a", "far_b"])
 
     id_type = docs.schema["id"].dataType.simpleString()
     with_a = pairs.join(docs.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
     with_b = with_a.join(docs.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
     return with_b.select("a", "b", "key_a", "key_b", "text_a", "text_b").mapInArrow(
         compare, f"a {id_type}, b {id_type}, key_a long, key_b long, linked boolean, "
-                 "changed long, edits_a array<long>, edits_b array<long>")
+                 "changed long, needed_a long, needed_b long, near array<long>, far_a array<long>, far_b array<long>")
 
 
 def _renamed(rows: DataFrame, *keys: str) -> DataFrame:
@@ -296,17 +303,29 @@ def _in_order(pairs: DataFrame) -> DataFrame:
 def _pairs_by_edits(rows: DataFrame, edits: DataFrame) -> DataFrame:
     """Pairs with a common hub that differ from it in enough of the same shingles.
 
+    Two sets that are alike enough are about equally far from the hub (the Jaccard distance is a metric), so both
+    are near it or both are far. Near sets are edits of one text and may share many differences; they meet by those
+    that the fewest others have. Far sets differ in most of their shingles; the shingles' own order does for them.
     Of the first shingle that two lists of edits share, its places bound how many they share at all.
     """
     classes = rows.select("key", "id", "n", "held", "component").distinct()
     several = edits.join(classes.select("key"), "key").groupBy("hub").count().where("count > 1").select("hub")
-    listed = settle(edits.join(several, "hub").join(classes, "key").select(
-        "hub", *classes.columns, "changed", F.posexplode("edits").alias("place", "edit")))
+    open_edits = settle(edits.join(several, "hub").join(classes, "key"))
+    kept = ["hub", *classes.columns, "changed"]
+    each = settle(open_edits.select(*kept, "needed", F.explode("near").alias("edit")))
+    uses = each.groupBy("hub", "edit").agg(F.count("*").alias("uses")).where("uses > 1")
+    # Differences that no other set has come first in the order, so their number is added to the places.
+    rarest = Window.partitionBy("hub", "key").orderBy("uses", "edit")
+    met = each.join(uses, ["hub", "edit"])
+    place = F.row_number().over(rarest) - 1 + F.col("changed") - F.count("*").over(Window.partitionBy("hub", "key"))
+    near = met.withColumn("place", place).where("place < needed").select(*kept, "place", "edit", F.lit(True).alias("close"))
+    far = open_edits.select(*kept, F.posexplode("far").alias("place", "edit"), F.lit(False).alias("close"))
+    listed = settle(near.unionByName(far))
     shared = F.least(F.col("changed") - F.col("place"), F.col("changed_b") - F.col("place_b"))
     apart = F.col("changed") + F.col("changed_b") - 2 * shared
-    near = apart * (100 + LEAST_PERCENT) <= (F.col("n") + F.col("n_b")) * (100 - LEAST_PERCENT)
-    return _in_order(listed.join(_renamed(listed, "hub", "edit"), ["hub", "edit"]).where(
-        _may_link() & near & (F.col("id") < F.col("b"))))
+    alike = apart * (100 + LEAST_PERCENT) <= (F.col("n") + F.col("n_b")) * (100 - LEAST_PERCENT)
+    return _in_order(listed.join(_renamed(listed, "hub", "edit", "close"), ["hub", "edit", "close"]).where(
+        _may_link() & alike & (F.col("id") < F.col("b"))))
 
 
 def _pairs_without_hub(rows: DataFrame) -> DataFrame:
@@ -359,10 +378,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             pairs = pairs.join(tried, pairs.columns, "left_anti")
         pairs = settle(pairs)
         tried = pairs if tried is None else tried.unionByName(pairs)
-        compared = settle(compared_pairs(pairs, rows, orders[1:], with_hubs))
+        with small_batches(docs.sparkSession, 2000, "16m"):
+            compared = settle(compared_pairs(pairs, rows, orders[1:], with_hubs))
         if with_hubs:
-            seen = [compared.select(F.col(f"key_{x}").alias("key"), F.col(f"key_{y}").alias("hub"), "changed",
-                                    F.col(f"edits_{x}").alias("edits")) for x, y in ("ab", "ba")]
+            seen = [compared.select(F.col(f"key_{x}").alias("key"), F.col(f"key_{y}").alias("hub"), "changed", "near",
+                                    F.col(f"needed_{x}").alias("needed"), F.col(f"far_{x}").alias("far")) for x, y in ("ab", "ba")]
             seen = seen[0].unionByName(seen[1]).dropDuplicates(["key", "hub"])
             edits = settle(seen if edits is None else edits.unionByName(seen).dropDuplicates(["key", "hub"]))
             of_hub = open_rows.join(hubs.select("shingle", F.col("key").alias("hub")), "shingle").join(
