@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import argparse
 
-from churnlens.plans import explain, io, mart, predict, train
+from churnlens.plans import backtest, explain, io, mart, predict, retention, train
 
 JOBS = {
     "load_raw_tables": io.load_raw_tables,
@@ -24,6 +24,14 @@ JOBS = {
     "explain_customers": explain.explain_customers,
     "risk_report": predict.risk_report,
     "stats_summary": explain.stats_summary,
+    "explain_chosen_customers": explain.explain_chosen_customers,
+    "validate_raw_tables": io.validate_raw_tables,
+    "stream_bad_review_alerts": io.stream_bad_review_alerts,
+    "build_churn_snapshots": backtest.build_churn_snapshots,
+    "backtest_churn_model": backtest.backtest_churn_model,
+    "recommend_products": retention.recommend_products,
+    "cohort_retention": retention.cohort_retention,
+    "seller_scorecard": retention.seller_scorecard,
 }
 
 
