@@ -51,12 +51,13 @@ HUB_ROUNDS = 2
 #: sets that are alike enough can differ, so no pair falls between.
 NEAR_PERCENT = 60
 FAR_PERCENT = NEAR_PERCENT - (100 - LEAST_PERCENT)
-_GROUP_SHINGLES = 2_000_000
+_GROUP_SHINGLES = 1_000_000
+_SLICE_BYTES = 1 << 20
 
 
 def shingle_sets(texts: pa.Array) -> Iterator[tuple[int, list[np.ndarray]]]:
     """Yield ``(first row, sorted distinct shingle hashes of each text)`` per slice."""
-    for row, words in split_words(texts, lower=True):
+    for row, words in split_words(texts, lower=True, size=_SLICE_BYTES):
         hashes, begin = words.windows(SHINGLE_WORDS)
         edges = np.searchsorted(begin, words.first)
         sets = []
@@ -79,7 +80,7 @@ def _set_key(shingles: np.ndarray) -> int:
 
 
 def _distinct_sets(texts: pa.Array) -> Iterator[dict[int, np.ndarray]]:
-    """Different sets by key, in groups of a few million shingles."""
+    """Different sets by key, in groups of about a million shingles."""
     found: dict[int, np.ndarray] = {}
     size = 0
     for _, sets in shingle_sets(texts):

@@ -67,8 +67,8 @@ class Words:
         return range_hashes(self.hashes, begin, begin + length), begin
 
 
-def text_slices(texts: pa.Array | pa.ChunkedArray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Yield ``(row of the first text, offsets, bytes)`` for slices of a few megabytes of text.
+def text_slices(texts: pa.Array | pa.ChunkedArray, size: int = _SLICE_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Yield ``(row of the first text, offsets, bytes)`` for slices of about ``size`` bytes of text.
 
     NULL counts as an empty text. A slice holds whole texts, so one longer
     than a slice makes a slice of its own.
@@ -82,15 +82,15 @@ def text_slices(texts: pa.Array | pa.ChunkedArray) -> Iterator[tuple[int, np.nda
     data = np.frombuffer(texts.buffers()[2] or b"", dtype=np.uint8)
     row = 0
     while row < len(texts):
-        to = int(np.searchsorted(offsets, offsets[row] + _SLICE_BYTES, side="right")) - 1
+        to = int(np.searchsorted(offsets, offsets[row] + size, side="right")) - 1
         to = min(max(to, row + 1), len(texts))
         yield row, offsets[row:to + 1] - offsets[row], data[offsets[row]:offsets[to]]
         row = to
 
 
-def split_words(texts: pa.Array | pa.ChunkedArray, lower: bool = False) -> Iterator[tuple[int, Words]]:
+def split_words(texts: pa.Array | pa.ChunkedArray, lower: bool = False, size: int = _SLICE_BYTES) -> Iterator[tuple[int, Words]]:
     """Yield ``(row of the first text, words)`` for slices of ``texts``; ``lower`` folds A-Z."""
-    for row, offsets, data in text_slices(texts):
+    for row, offsets, data in text_slices(texts, size):
         if lower:
             data = np.where((data >= 65) & (data <= 90), data + np.uint8(32), data)
         inside = np.zeros(len(data) + 2, dtype=bool)
