@@ -36,7 +36,7 @@ def _range_buckets(df: DataFrame, lead_col: str, buckets: int) -> DataFrame:
         edges = df.select(value.alias("_v")).where(~F.isnan("_v")) \
             .approxQuantile("_v", probs, 1.0 / (4 * buckets))
     inner = sorted({float(e) for e in edges if e is not None and abs(e) != float("inf")})
-    splits = [float("-inf")] + inner + [float("inf")]
+    splits = [float("-inf")] + (inner or [0.0]) + [float("inf")]  # Bucketizer wants two ranges or more
     bucketizer = Bucketizer(splits=splits, inputCol="_order_value", outputCol=_BUCKET,
                             handleInvalid="keep")
     out = bucketizer.transform(df.withColumn("_order_value", value))

@@ -1,11 +1,11 @@
-"""What the retention actions need: products to recommend, cohorts of buyers, and how sellers do."""
+"""What the retention actions need: products to recommend or bundle, who buys again and when, and how sellers do."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from churnlens.functions.expressions import ratio
+from churnlens.functions.expressions import ratio, whole_days
 from churnlens.functions.ranking import global_rank
 from churnlens.operators import orders as ords
 
@@ -81,3 +81,54 @@ def seller_scorecard(stg_sellers: DataFrame, stg_orders: DataFrame, stg_items: D
         "seller_id", "seller_state", F.coalesce("orders", F.lit(0)).alias("orders"),
         F.coalesce("revenue", F.lit(0.0)).alias("revenue"), ratio("late", "orders", None).alias("late_delivery_rate"),
         ratio("bad", "orders", None).alias("bad_review_rate"), "avg_review_score")
+
+
+def repurchase_curve(stg_customers: DataFrame, stg_orders: DataFrame) -> DataFrame:
+    """Share of purchases not yet followed by another one, by whole days since (Kaplan-Meier estimate).
+
+    All accounts of a person count together, and its orders of one moment are one purchase. The last purchase of
+    each person still waits at the latest purchase of all. A person's purchases are put in order within each day, and
+    then its days, so that no task needs all purchases of a frequent buyer.
+    """
+    person = "customer_unique_id"
+    bought = stg_orders.select("customer_id", "purchased_at").join(
+        stg_customers.select("customer_id", person), "customer_id").select(
+        person, F.to_date("purchased_at").alias("date"), "purchased_at").distinct()
+    following = F.lead("first").over(Window.partitionBy(person).orderBy("date"))
+    dates = bought.groupBy(person, "date").agg(F.min("purchased_at").alias("first")).select(
+        person, "date", following.alias("next_date"))
+    same_date = F.lead("purchased_at").over(Window.partitionBy(person, "date").orderBy("purchased_at"))
+    waits = bought.join(dates, [person, "date"]).select("purchased_at", F.coalesce(same_date, "next_date").alias("next"))
+    last = bought.agg(F.max("purchased_at").alias("last"))
+    length = whole_days("purchased_at", F.coalesce("next", "last")).cast("int")
+    lengths = waits.crossJoin(F.broadcast(last)).groupBy(length.alias("day")).agg(
+        F.count(F.lit(1)).alias("waits"), F.count("next").alias("bought_again"))
+    # From here on there is one row for each day between the first and the last purchase at most.
+    days = lengths.agg(F.explode(F.sequence(F.lit(0), F.max("day"))).alias("day")).join(lengths, "day", "left")
+    longer = Window.orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    until = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return days.select("day", F.sum("waits").over(longer).alias("at_risk"),
+                       F.coalesce("bought_again", F.lit(0)).alias("bought_again")).withColumn(
+        "not_yet", F.product(1 - F.col("bought_again") / F.col("at_risk")).over(until))
+
+
+def bundle_offers(stg_orders: DataFrame, stg_items: DataFrame) -> DataFrame:
+    """Every pair of products of one order, with how often both were bought and the lift over chance.
+
+    Products meet only within their orders. Repeated orders, and lines of one product in an order, count once.
+    """
+    baskets = stg_items.select("order_id", "product_id").distinct().join(stg_orders.select("order_id"), "order_id", "left_semi")
+    sold = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("orders"))
+    total = baskets.agg(F.count_distinct("order_id").alias("total"))
+
+    def side(name: str) -> tuple[DataFrame, DataFrame]:
+        product = F.col("product_id").alias(f"product_{name}")
+        return baskets.select("order_id", product), sold.select(product, F.col("orders").alias(f"orders_{name}"))
+
+    (basket_a, sold_a), (basket_b, sold_b) = side("a"), side("b")
+    pairs = basket_a.join(basket_b, "order_id").where("product_a < product_b").groupBy("product_a", "product_b").agg(
+        F.count(F.lit(1)).alias("orders_together"))
+    by_chance = F.col("orders_a").cast("double") * F.col("orders_b")
+    return pairs.join(sold_a, "product_a").join(sold_b, "product_b").crossJoin(F.broadcast(total)).select(
+        "product_a", "product_b", "orders_together", "orders_a", "orders_b",
+        (F.col("orders_together").cast("double") * F.col("total") / by_chance).alias("lift"))

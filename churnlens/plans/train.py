@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlens import config
+from churnlens.operators import calibration as cal
 from churnlens.operators import evaluation as ev
 from churnlens.operators import features as fe
 from churnlens.operators import sampling as sa
@@ -116,6 +117,16 @@ def latest_model(spark: SparkSession, data_dir: str, name: str = config.BALANCED
     return tr.load_model(record["path"]), record
 
 
+def calibrate_churn_scores(spark: SparkSession, data_dir: str, params: Mapping | None = None) -> DataFrame:
+    """Fit the correction of the newest balanced model on the test part, save it beside that version, and show it by score."""
+    model, record = latest_model(spark, data_dir, params=params)
+    test = modelling_split(spark, data_dir).where(F.col("split") == "test")
+    outcomes = cal.outcomes_by_score(holdout_scores(model, test)).checkpoint()
+    correction = cal.fit_correction(outcomes)
+    correction.write().overwrite().save(cal.correction_path(record))
+    return correction.transform(outcomes)
+
+
 def train_churn_models(spark: SparkSession, data_dir: str, setups: Sequence[str] = SETUPS,
                        params: Mapping | None = None) -> DataFrame:
     """Train every setup on one fresh split and return this run's records."""

@@ -7,9 +7,11 @@ import glob
 import math
 
 import pytest
+from pyspark.ml.regression import IsotonicRegressionModel
 from pyspark.sql import functions as F
 
 from churnlens import config
+from churnlens.operators.calibration import correction_path
 from churnlens.plans import explain, predict, train
 from churnlens.plans.mart import load_customer_mart
 
@@ -45,6 +47,24 @@ def test_label_distribution(spark, folder):
     assert {k[1]: n for k, n in rows.items() if k[0] == "after"} == {r[0]: r[1] for r in grown}
 
 
+def test_calibrated_scores(spark, folder):
+    rows = sorted(train.calibrate_churn_scores(spark, folder).collect())
+    model, record = train.latest_model(spark, folder)
+    test = train.holdout_scores(model, train.modelling_split(spark, folder).where("split = 'test'")).collect()
+    assert [r["churn_probability"] for r in rows] == sorted({r["churn_probability"] for r in test})
+    assert sum(r["customers"] for r in rows) == len(test) and sum(r["churned"] for r in rows) == sum(r[config.LABEL_COL] for r in test)
+    # The best non-decreasing fit at i: the largest, over starts up to i, of the least mean from there to an end at i or later.
+    def mean(a, b):
+        return sum(r["churned"] for r in rows[a:b + 1]) / sum(r["customers"] for r in rows[a:b + 1])
+
+    n = range(len(rows))
+    for i in n:
+        want = max(min(mean(a, b) for b in n[i:]) for a in n[:i + 1])
+        assert rows[i]["calibrated_probability"] == pytest.approx(want)
+    saved = IsotonicRegressionModel.load(correction_path(record))
+    assert saved.predict(rows[-1]["churn_probability"]) == rows[-1]["calibrated_probability"]
+
+
 def test_predictions_are_ranked_and_exported(spark, folder):
     rows = predict.batch_predict(spark, folder).collect()
     model, _ = train.latest_model(spark, folder)

@@ -1,4 +1,4 @@
-"""Recommendations, cohorts and seller scorecards against plain loops over the raw rows."""
+"""Retention queries against plain loops over the raw rows, or against reference SQL."""
 
 from __future__ import annotations
 
@@ -7,8 +7,10 @@ from statistics import mean
 
 import pytest
 
-from churnlens.plans import retention
+from churnlens.operators import deliveries
+from churnlens.plans import retention, retention_sql
 from churnlens.sources.raw import read_raw
+from tests.compare import assert_same
 
 
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
@@ -88,3 +90,22 @@ def test_sellers(spark, folder, raw, orders):
         want = (seller.seller_state, len(ids), sum(x.price or 0 for x in own), mean(late) if ids else None,
                 mean(any(s <= 2 for s in reviews[i]) for i in ids) if ids else None, mean(scores) if ids else None)
         assert found[seller.seller_id][0] == want[0] and found[seller.seller_id][1:] == pytest.approx(want[1:])
+
+
+@pytest.mark.parametrize("query,reference", [
+    (retention.repurchase_curve, retention_sql.REPURCHASE_CURVE_SQL),
+    (retention.bundle_offers, retention_sql.BUNDLE_OFFERS_SQL),
+    (retention.delivery_routes, retention_sql.DELIVERY_ROUTES_SQL),
+], ids=lambda x: getattr(x, "__name__", "sql"))
+def test_matches_reference_sql(spark, folder, query, reference):
+    assert_same(query(spark, folder), reference, folder)
+
+
+def test_places_of_zip_prefixes(spark):
+    rows = [("01000", 1.0, 10.0), ("1000", 3.0, 30.0), ("01000", 3.0, 50.0), ("01000", 9.0, 20.0), ("01004", 7.0, 7.0),
+            ("none", 0.0, 0.0), ("01002", None, 5.0)]
+    points = spark.createDataFrame(rows, "geolocation_zip_code_prefix string, geolocation_lat double, geolocation_lng double")
+    places = deliveries.median_places(points.where("geolocation_lat IS NOT NULL"))
+    found = {r.zip: (r.lat, r.lng) for r in deliveries.nearest_places(places).where("zip IN (0, 1000, 1002, 1003, 99999)").collect()}
+    first, second = (3.0, 25.0), (7.0, 7.0)
+    assert found == {0: first, 1000: first, 1002: first, 1003: second, 99999: second}

@@ -1,4 +1,4 @@
-"""Monthly snapshots against a row-by-row recomputation, and the backtest built on them."""
+"""Monthly snapshots against a row-by-row recomputation, and the backtest and drift built on them."""
 
 from __future__ import annotations
 
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from churnlens import config
 from churnlens.operators import training as tr
+from churnlens.operators.drift import feature_drift
 from churnlens.plans import backtest
 from churnlens.sources.raw import read_raw
 
@@ -126,6 +127,34 @@ def test_backtest_learns_only_from_the_past(spark, odd_dir, scratch):
     assert tr.latest_version(spark, scratch, backtest.BACKTEST_MODEL)["version"] == 2
 
 
+def test_drift_is_the_largest_gap_between_shares(spark, odd_dir):
+    rows = [r.asDict() for r in backtest.load_churn_snapshots(spark, odd_dir).collect()]
+    cut = max(o.order_purchase_timestamp for o in raw(spark, odd_dir, "raw_orders")
+              if o.order_status not in (None, "canceled", "unavailable")) - backtest.HELD_BACK_DAYS * DAY
+    midnight = {r["snapshot_date"]: dt.datetime.combine(r["snapshot_date"], dt.time()) for r in rows}
+    learned = [r for r in rows if midnight[r["snapshot_date"]] + 90 * DAY <= cut]
+    want = {}
+    for date in {d for d, at in midnight.items() if at >= cut}:
+        now = [r for r in rows if r["snapshot_date"] == date]
+        for feature in config.FEATURE_COLS:
+            one, other = (Counter(round(float(r[feature] or 0), 6) for r in part) for part in (now, learned))
+            gap = most = 0
+            for value in sorted(one.keys() | other.keys()):
+                gap += one[value] / len(now) - other[value] / len(learned)
+                most = max(most, abs(gap))
+            want[date, feature] = (len(now), most)
+    found = {(r["snapshot_date"], r["feature"]): (r["customers"], r["drift"]) for r in backtest.feature_drift(spark, odd_dir).collect()}
+    assert found.keys() == want.keys() and len(want) >= 5 * len(config.FEATURE_COLS)
+    assert all(found[k] == pytest.approx(want[k], abs=1e-9) for k in want)
+
+
+def test_drift_without_anything_learned(spark):
+    rows = spark.createDataFrame([(dt.date(2018, 5, 1), 1.0, False, True), (dt.date(2018, 5, 1), 2.0, False, True)],
+                                 "snapshot_date date, x double, learned boolean, scored boolean")
+    assert [tuple(r) for r in feature_drift(rows, ["x"]).collect()] == [(dt.date(2018, 5, 1), "x", 2, None)]
+    assert feature_drift(rows.limit(0), ["x"]).collect() == []
+
+
 def test_metrics_by_group_with_ties(spark):
     from churnlens.operators.evaluation import metrics_by_group
 
