@@ -21,10 +21,11 @@ LABEL = config.LABEL_COL
 
 
 def _score_counts(scored: DataFrame, score: str, label: str) -> DataFrame:
+    """Positives and negatives of each distinct score, written once for all steps that read them."""
     return (scored.where(F.col(score).isNotNull())
             .groupBy(F.col(score).alias("threshold"))
             .agg(F.count_if(F.col(label) == 1).alias("pos"),
-                 F.count_if(F.col(label) != 1).alias("neg")))
+                 F.count_if(F.col(label) != 1).alias("neg")).checkpoint())
 
 
 def _div(n: Column, d: Column) -> Column:
@@ -86,7 +87,7 @@ def metrics_by_group(scored: DataFrame, group: str, cut: float = config.DEFAULT_
     precision, recall and F1 when predicting 1 for ``score >= cut``."""
     flagged = F.col("threshold") >= F.lit(cut)
     counts = (scored.groupBy(group, F.col(score).alias("threshold"))
-              .agg(F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) != 1).alias("neg")))
+              .agg(F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) != 1).alias("neg")).checkpoint())
     cum = running_totals(counts, "threshold", [F.asc("threshold")], ["neg"], partition_cols=[group])
     below = (F.col("cum_neg") - F.col("neg")).cast("double")
     sums = cum.groupBy(group).agg(

@@ -26,11 +26,10 @@ def item_categories(stg_items: DataFrame, stg_products: DataFrame) -> DataFrame:
 
 
 def item_total_aggs() -> list[Column]:
-    """Aggregates of one order's lines (repeated lines count each time).
+    """Aggregates of one order's lines (repeated lines count each time), but for its sellers.
 
-    Distinct counts stay ``count(DISTINCT ...)``: Spark first aggregates by
-    order and value, so even an order with a huge number of lines is never
-    gathered into one set.
+    The distinct count stays ``count(DISTINCT ...)``: Spark first aggregates by order and product, so even an
+    order with a huge number of lines is never gathered into one set.
     """
     return [
         F.count("order_item_id").alias("item_count"),
@@ -38,10 +37,19 @@ def item_total_aggs() -> list[Column]:
         F.sum("freight_value").alias("total_freight"),
         F.sum("total_item_value").alias("order_value"),
         F.count_distinct("product_id").alias("distinct_products"),
-        F.count_distinct("seller_id").alias("distinct_sellers"),
     ]
 
 
+def with_sellers(totals: DataFrame, stg_items: DataFrame) -> DataFrame:
+    """Add ``distinct_sellers`` to totals by order.
+
+    Two distinct counts in one aggregate would make Spark copy every line for each of them. Counted apart, sellers
+    need only two columns of the lines, and nothing at all where a query doesn't read them.
+    """
+    sellers = stg_items.groupBy("order_id").agg(F.count_distinct("seller_id").alias("distinct_sellers"))
+    return totals.join(sellers, "order_id", "left")
+
+
 def category_mode(col: str = "category", alias: str = "order_category") -> Column:
     """Most frequent non-NULL value; ties go to the smallest in code-point order."""
     return F.mode(col, deterministic=True).alias(alias)
@@ -49,7 +57,7 @@ def category_mode(col: str = "category", alias: str = "order_category") -> Colum
 
 def order_item_totals(stg_items: DataFrame) -> DataFrame:
     """Per order: line count, price and freight sums, order value, distinct products and sellers."""
-    return stg_items.groupBy("order_id").agg(*item_total_aggs())
+    return with_sellers(stg_items.groupBy("order_id").agg(*item_total_aggs()), stg_items)
 
 
 def order_category(stg_items: DataFrame, stg_products: DataFrame) -> DataFrame:
@@ -58,9 +66,9 @@ def order_category(stg_items: DataFrame, stg_products: DataFrame) -> DataFrame:
 
 
 def order_item_rollup(stg_items: DataFrame, stg_products: DataFrame) -> DataFrame:
-    """``order_item_totals`` and ``order_category`` in a single pass over the lines."""
-    return (item_categories(stg_items, stg_products)
-            .groupBy("order_id").agg(*item_total_aggs(), category_mode()))
+    """``order_item_totals`` and ``order_category`` together."""
+    totals = item_categories(stg_items, stg_products).groupBy("order_id").agg(*item_total_aggs(), category_mode())
+    return with_sellers(totals, stg_items)
 
 
 def order_review_summary(stg_reviews: DataFrame) -> DataFrame:

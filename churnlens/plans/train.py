@@ -96,7 +96,7 @@ def fit_and_register(spark: SparkSession, data_dir: str, name: str,
     train = fe.features_to_columns(oversampled_training_set(spark, data_dir, rebuild))
     test = modelling_split(spark, data_dir).where(F.col("split") == "test")
     model = fit_setup(name, train, params)
-    scored = holdout_scores(model, test)
+    scored = holdout_scores(model, test).checkpoint()  # every metric reads the same written scores
     record = tr.register_model(spark, registry_root(spark, data_dir), name, model,
                                evaluate(scored), smote=True)
     return model, record, scored
