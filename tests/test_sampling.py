@@ -123,6 +123,41 @@ def test_lsh_recovers_most_exact_neighbours(spark):
     assert shared / (5 * len(exact)) > 0.5
 
 
+def test_crowded_buckets_are_not_compared_whole(spark, monkeypatch):
+    """Made-up rows that all share one bucket: each meets some blocks of rows, not every other row."""
+    df, x = _points(spark, n=900, dims=3, seed=11)
+    minority = df.where("is_churned = 1")
+    pairwise, compared = sa._pairwise, []
+
+    def counted(queries, points, groups, k, partitions=None):
+        sizes = points.groupBy(*groups).count()
+        compared.append(queries.join(sizes, groups).agg(F.sum("count")).first()[0] or 0)
+        return pairwise(queries, points, groups, k, partitions)
+
+    monkeypatch.setattr(sa, "_pairwise", counted)
+    found = {r.q_key: {n.n_key for n in r.neighbours}
+             for r in sa.lsh_neighbours(minority, 5, bucket_length=1e6, num_tables=4, block_rows=64).collect()}
+    assert len(found) == len(x) and all(len(near) == 5 for near in found.values())
+    assert sum(compared) < 4 * len(x) * 3 * 64
+    keys = np.array([f"m{i:03d}" for i in range(len(x))])
+    right = 0
+    for i, key in enumerate(keys):
+        d = np.sqrt(((x - x[i]) ** 2).sum(axis=1))
+        d[i] = np.inf
+        right += len(found[key] & set(keys[np.lexsort((keys, d))[:5]]))
+    assert right > 0.8 * 5 * len(x)
+
+
+def test_exact_neighbours_among_many_equal_rows(spark):
+    """Made-up rows, most of them equal: the nearest are the first keys among the equal ones."""
+    rows = [(f"m{i:03d}", [1.0, 2.0] if i % 4 else [float(i), 0.0]) for i in range(200)]
+    df = spark.createDataFrame(rows, "customer_id string, features array<double>")
+    found = {r.q_key: [n.n_key for n in r.neighbours] for r in sa.exact_neighbours(df, 5, block_rows=16).collect()}
+    for key, row in rows:
+        order = sorted((np.sqrt(((np.array(row) - np.array(other)) ** 2).sum()), name) for name, other in rows if name != key)
+        assert found[key] == [name for _, name in order[:5]]
+
+
 def test_smote_with_extreme_imbalance_spreads_copies(spark, monkeypatch):
     monkeypatch.setattr(sa, "COPY_CHUNK", 7)
     # Made-up rows: 4 minority rows against 150 majority rows.
