@@ -53,6 +53,15 @@ def test_balanced_weights_equal_class_totals(split):
     assert totals[0] == pytest.approx(totals[1])
 
 
+def test_training_rows_fill_every_wave_of_tasks(spark):
+    cores = spark.sparkContext.defaultParallelism
+    uneven = spark.range(0, 1000 * (2 * cores + 1), numPartitions=2 * cores + 1)
+    dealt = tr.in_even_waves(uneven)
+    sizes = [r["count"] for r in dealt.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) % cores == 0 and max(sizes) < 1.1 * min(sizes)
+    assert sorted(r.id for r in dealt.collect()) == list(range(1000 * (2 * cores + 1)))
+
+
 def test_weighted_and_logistic_fit(split):
     train = split.where("split = 'train'")
     for model in (tr.train_weighted_gbt(train, SMALL), tr.train_logistic(train, max_iter=20)):
