@@ -15,8 +15,8 @@ every order; a line that a third of the corpus shares then brings no pairs toget
    another hub.
 4. Two classes of different components that were compared with the same hub are
    alike enough only if they differ from the hub in some of the same shingles. They
-   meet by those, the rarest difference first. Edits made
-   independently share few, so a large group of near copies hardly pairs up again.
+   meet by those, first by what the hub lacks and then by what they lack. Edits made
+   independently add different shingles, so a large group of near copies hardly pairs up again.
 5. Pairs of different components that share a shingle but no hub are all compared,
    so no link between components is lost.
 
@@ -47,10 +47,6 @@ LEAST_PERCENT = 80
 ORDERS = 2
 FREQUENT_SHINGLES = 1 << 17
 HUB_ROUNDS = 2
-#: Jaccard distances from a hub up to which a set is near it, and from which it is far. They overlap by as much as
-#: sets that are alike enough can differ, so no pair falls between.
-NEAR_PERCENT = 60
-FAR_PERCENT = NEAR_PERCENT - (100 - LEAST_PERCENT)
 _GROUP_SHINGLES = 1_000_000
 _SLICE_BYTES = 1 << 20
 
@@ -200,23 +196,28 @@ def shared_shingles(texts: DataFrame, order: Order, buckets: int) -> DataFrame:
     return dealt.groupBy("bucket").applyInArrow(meet, "shingle long, key long, weight long")
 
 
-def _edits_needed(changed: int, linked: bool, size: int, hub_size: int) -> int:
+def _edits_needed(changed: int, linked: bool, size: int, hub_size: int) -> tuple[int, int]:
     """How many first differences of a set from its hub hold one in common with any set that must meet it.
 
-    That is a set of another component which is alike enough. If this one is
-    linked with the hub, the other is not and differs from it more.
+    That is a set of another component which is alike enough. The first number is enough if
+    that set isn't linked with the hub and so differs from it more; the second one is enough for all.
+    If this set is linked with the hub, the other one is not.
     """
-    if linked:
-        return int((changed + (100 - LEAST_PERCENT) / (100 + LEAST_PERCENT) * (size - hub_size)) / 2) + 1
-    return size * (100 - LEAST_PERCENT) // LEAST_PERCENT + 1
+    alone = -(-(changed * (100 + LEAST_PERCENT) + (size - hub_size) * (100 - LEAST_PERCENT)) // (2 * (100 + LEAST_PERCENT)))
+    return alone, alone if linked else size * (100 - LEAST_PERCENT) // LEAST_PERCENT + 1
+
+
+def _named(docs: DataFrame, others: DataFrame, column: str) -> DataFrame:
+    """The ``docs`` whose id stands in ``column`` of ``others``, so that no other text is moved."""
+    return docs.join(others.select(F.col(column).alias("id")).distinct(), "id", "left_semi")
 
 
 def compared_pairs(pairs: DataFrame, docs: DataFrame, orders: list[Order], with_hubs: bool) -> DataFrame:
     """Which ``pairs`` (``a``, ``b``, ``key_a``, ``key_b``) of ids have texts that are alike enough.
 
-    ``with_hubs`` also returns the others, how many shingles only one of the two has
-    (``changed``), how many of these either text needs with the other as its hub, and
-    these themselves: all (``near``) unless the texts are far apart, and the first that each needs unless they are close.
+    ``with_hubs`` also returns the others, how many shingles only one of the two has (``changed``)
+    and, for either text with the other as its hub, the first of these that it needs (``edits``) and
+    how many it needs to meet texts that aren't linked with the hub (``alone``).
     """
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -244,27 +245,27 @@ def compared_pairs(pairs: DataFrame, docs: DataFrame, orders: list[Order], with_
                 shared = np.intersect1d(a, b, assume_unique=True)
                 linked = close and 100 * len(shared) >= LEAST_PERCENT * (len(a) + len(b) - len(shared))
                 if with_hubs:
-                    edits = np.sort(orders[0].ranks(np.setxor1d(a, b, assume_unique=True))).view(np.int64)
-                    needed = [_edits_needed(len(edits), linked, len(x), len(y)) for x, y in ((a, b), (b, a))]
-                    apart = 100 * len(edits) / (len(edits) + len(shared))
-                    found.append((linked, len(edits), *needed, edits if apart <= NEAR_PERCENT else None,
-                                  *(edits[:n] if apart >= FAR_PERCENT else None for n in needed)))
+                    own = [np.sort(orders[0].ranks(np.setdiff1d(s, shared, assume_unique=True))).view(np.int64) for s in (a, b)]
+                    changed = len(own[0]) + len(own[1])
+                    needed = [_edits_needed(changed, linked, len(s), len(hub)) for s, hub in ((a, b), (b, a))]
+                    found.append((linked, changed, *(alone for alone, _ in needed),
+                                  *(np.concatenate(e)[:n] for e, (_, n) in zip((own, own[::-1]), needed))))
                     rows.append(i)
                 elif linked:
-                    found.append((True, *[None] * 6))
+                    found.append((True, *[None] * 5))
                     rows.append(i)
-            types = [pa.bool_(), *[pa.int64()] * 3, *[pa.list_(pa.int64())] * 3]
+            types = [pa.bool_(), *[pa.int64()] * 3, *[pa.list_(pa.int64())] * 2]
             yield pa.RecordBatch.from_arrays(
                 [*batch.select(["a", "b", "key_a", "key_b"]).take(pa.array(rows, pa.int64())).columns,
                  *(pa.array([f[c] for f in found], t) for c, t in enumerate(types))],
-                ["a", "b", "key_a", "key_b", "linked", "changed", "needed_a", "needed_b", "near", "far_a", "far_b"])
+                ["a", "b", "key_a", "key_b", "linked", "changed", "alone_a", "alone_b", "edits_a", "edits_b"])
 
     id_type = docs.schema["id"].dataType.simpleString()
     with_a = pairs.join(docs.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
-    with_b = with_a.join(docs.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
+    with_b = with_a.join(_named(docs, pairs, "b").select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
     return with_b.select("a", "b", "key_a", "key_b", "text_a", "text_b").mapInArrow(
         compare, f"a {id_type}, b {id_type}, key_a long, key_b long, linked boolean, "
-                 "changed long, needed_a long, needed_b long, near array<long>, far_a array<long>, far_b array<long>")
+                 "changed long, alone_a long, alone_b long, edits_a array<long>, edits_b array<long>")
 
 
 def _renamed(rows: DataFrame, *keys: str) -> DataFrame:
@@ -304,29 +305,26 @@ def _in_order(pairs: DataFrame) -> DataFrame:
 def _pairs_by_edits(rows: DataFrame, edits: DataFrame) -> DataFrame:
     """Pairs with a common hub that differ from it in enough of the same shingles.
 
-    Two sets that are alike enough are about equally far from the hub (the Jaccard distance is a metric), so both
-    are near it or both are far. Near sets are edits of one text and may share many differences; they meet by those
-    that the fewest others have. Far sets differ in most of their shingles; the shingles' own order does for them.
-    Of the first shingle that two lists of edits share, its places bound how many they share at all.
+    At most one of the two is linked with the hub, so one at least needs only the differences that it has ``alone``.
+    Those of a large group of edited copies are mostly shingles that nobody else has, and go before any pair is made.
+    Of the first shingle that two lists of edits share, its places bound how many they share at all. So among
+    differences that the same sets have, the first one stands for all.
     """
     classes = rows.select("key", "id", "n", "held", "component").distinct()
-    several = edits.join(classes.select("key"), "key").groupBy("hub").count().where("count > 1").select("hub")
-    open_edits = settle(edits.join(several, "hub").join(classes, "key"))
-    kept = ["hub", *classes.columns, "changed"]
-    each = settle(open_edits.select(*kept, "needed", F.explode("near").alias("edit")))
-    uses = each.groupBy("hub", "edit").agg(F.count("*").alias("uses")).where("uses > 1")
-    # Differences that no other set has come first in the order, so their number is added to the places.
-    rarest = Window.partitionBy("hub", "key").orderBy("uses", "edit")
-    met = each.join(uses, ["hub", "edit"])
-    place = F.row_number().over(rarest) - 1 + F.col("changed") - F.count("*").over(Window.partitionBy("hub", "key"))
-    near = met.withColumn("place", place).where("place < needed").select(*kept, "place", "edit", F.lit(True).alias("close"))
-    far = open_edits.select(*kept, F.posexplode("far").alias("place", "edit"), F.lit(False).alias("close"))
-    listed = settle(near.unionByName(far))
+    placed = settle(edits.join(classes, "key"))
+    spread = [F.min("component").alias("low"), F.max("component").alias("high")]
+    several = settle(placed.groupBy("hub").agg(*spread).where("low < high").select("hub"))
+    listed = placed.join(several, "hub").select(
+        "hub", *classes.columns, "changed", "alone", F.posexplode("edits").alias("place", "edit"))
+    held_by = [F.count("*").alias("holders"), F.bit_xor(F.xxhash64("key")).alias("together")]
+    common = listed.groupBy("hub", "edit").agg(
+        *spread, *held_by, F.min("place").alias("place"), F.min(F.col("place") - F.col("alone")).alias("beyond")).where(
+        "low < high and beyond < 0").groupBy("hub", "holders", "together").agg(F.min_by("edit", "place").alias("edit"))
+    met = settle(listed.join(settle(common.select("hub", "edit")), ["hub", "edit"]))
     shared = F.least(F.col("changed") - F.col("place"), F.col("changed_b") - F.col("place_b"))
     apart = F.col("changed") + F.col("changed_b") - 2 * shared
     alike = apart * (100 + LEAST_PERCENT) <= (F.col("n") + F.col("n_b")) * (100 - LEAST_PERCENT)
-    return _in_order(listed.join(_renamed(listed, "hub", "edit", "close"), ["hub", "edit", "close"]).where(
-        _may_link() & alike & (F.col("id") < F.col("b"))))
+    return _in_order(met.where("place < alone").join(_renamed(met, "hub", "edit"), ["hub", "edit"]).where(_may_link() & alike))
 
 
 def _pairs_without_hub(rows: DataFrame) -> DataFrame:
@@ -382,8 +380,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         with small_batches(docs.sparkSession, 2000, "16m"):
             compared = settle(compared_pairs(pairs, rows, orders[1:], with_hubs))
         if with_hubs:
-            seen = [compared.select(F.col(f"key_{x}").alias("key"), F.col(f"key_{y}").alias("hub"), "changed", "near",
-                                    F.col(f"needed_{x}").alias("needed"), F.col(f"far_{x}").alias("far")) for x, y in ("ab", "ba")]
+            seen = [compared.select(F.col(f"key_{x}").alias("key"), F.col(f"key_{y}").alias("hub"), "changed",
+                                    F.col(f"alone_{x}").alias("alone"), F.col(f"edits_{x}").alias("edits")) for x, y in ("ab", "ba")]
             seen = seen[0].unionByName(seen[1]).dropDuplicates(["key", "hub"])
             edits = settle(seen if edits is None else edits.unionByName(seen).dropDuplicates(["key", "hub"]))
             of_hub = open_rows.join(hubs.select("shingle", F.col("key").alias("hub")), "shingle").join(
