@@ -27,8 +27,8 @@ from pyspark.sql import DataFrame, SparkSession
 from churnlens.llm.tables import read_documents
 
 SPACE = "▁"
-#: Words and piece pairs a Python worker remembers before it starts afresh.
-_REMEMBERED = 1 << 20
+#: Words and piece pairs a Python worker remembers before it starts afresh: some 40 MB at most.
+_REMEMBERED = 1 << 17
 _NEVER = 1 << 30
 
 

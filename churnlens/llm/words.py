@@ -23,7 +23,8 @@ _powers: dict[int, np.ndarray] = {}
 def _power_table(base: int, size: int) -> np.ndarray:
     table = _powers.get(base)
     if table is None or len(table) < size:
-        steps = np.full(max(size, _SLICE_BYTES + 1), base, dtype=np.uint64)
+        # Workers keep this table, so it is only a little longer than the longest slice so far.
+        steps = np.full(size + size // 8, base, dtype=np.uint64)
         steps[0] = 1
         table = _powers[base] = np.cumprod(steps, dtype=np.uint64)
     return table
