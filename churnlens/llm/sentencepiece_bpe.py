@@ -5,7 +5,8 @@ has exactly one possible last piece. An automaton finds all pieces that end at a
 position; the last one of the prefix is the piece whose left neighbour (the
 stored last piece of the prefix before it) it can stand next to, that is, no
 earlier merge would have joined the two across their border. Following the
-stored pieces backwards gives the ids.
+stored pieces backwards gives the ids. Where no piece of the model joins letters with
+digits or punctuation, words are cut there too, so that fewer different ones come up.
 
 Covers models without text normalisation that put one space before a text, with
 byte fallback and with merges that start at most at a space. NULL and empty texts
@@ -17,6 +18,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 from array import array
 from collections.abc import Iterator
 
@@ -27,6 +29,8 @@ from pyspark.sql import DataFrame, SparkSession
 from churnlens.llm.tables import read_documents
 
 SPACE = "▁"
+_WORDS = re.compile(" ?[^ ]+| ")
+_RUNS = re.compile(r" ?[^\W\d_¹²³]+| ?\d+| ?(?:[^\w ]|[_¹²³])+| ")
 #: Words and piece pairs a Python worker remembers before it starts afresh: some 40 MB at most.
 _REMEMBERED = 1 << 17
 _NEVER = 1 << 30
@@ -65,6 +69,9 @@ class Vocabulary:
                 self.parts[i] = parts
         self.names = {i: name for name, i in words.items()}
         self.lengths = {i: len(name) for i, name in self.names.items()}
+        # Merges stay inside a run of letters, digits or other characters if every piece does.
+        runs = all(_RUNS.fullmatch(name.replace(SPACE, " ")) for name in self.pieces)
+        self.words = _RUNS if runs else _WORDS
 
     def _merged(self, name: str, words: dict[str, int]) -> tuple[int, ...]:
         """Parts left of ``name`` when only the merge into ``name`` itself remains."""
@@ -92,6 +99,7 @@ class Encoder:
         self.automaton.make_automaton()
         self.neighbours: dict[int, bool] = {}
         self.words: dict[str, bytes] = {}
+        self.older_words: dict[str, bytes] = {}
 
     def _side(self, piece: int, side: int) -> list[tuple[int, int]]:
         """Pieces that stand at one end of ``piece`` while it is merged, each with the merge that ends it."""
@@ -115,10 +123,12 @@ class Encoder:
         return True
 
     def encode_word(self, word: str) -> list[int]:
-        """Ids of a word that starts with the space mark and has no other."""
+        """Ids of a word that has no space mark but at its start."""
         last: list[int | None] = [None] * (len(word) + 1)
         neighbours = self.neighbours
         for at, (piece, length) in self.automaton.iter(word):
+            if last[at + 1] is not None:  # a prefix has only one last piece
+                continue
             # Pieces come by their end, so the prefix before this one is settled;
             # without a last piece it ends in a character that has none.
             before = last[at + 1 - length]
@@ -145,22 +155,22 @@ class Encoder:
         ids.reverse()
         return ids
 
+    def _remember(self, word: str) -> bytes:
+        """Ids of a word that hasn't come up lately."""
+        ids = self.older_words.get(word) or array("I", self.encode_word(word.replace(" ", SPACE))).tobytes()
+        if len(word) < 64:
+            self.words[word] = ids
+        return ids
+
     def encode(self, text: str) -> np.ndarray:
         """Ids of a whole text, with the begin and end ids."""
+        if len(self.words) >= _REMEMBERED // 2:
+            self.older_words, self.words = self.words, {}
         known = self.words
-        if len(known) >= _REMEMBERED:
-            known.clear()
-        found = []
-        if text:
-            for word in text.replace(SPACE, " ").split(" "):
-                ids = known.get(word)
-                if ids is None:
-                    ids = array("I", self.encode_word(SPACE + word)).tobytes()
-                    if len(word) < 64:
-                        known[word] = ids
-                found.append(ids)
-        ids = np.frombuffer(b"".join(found), dtype="<u4")
-        if "  " in f" {text}".replace(SPACE, " "):
+        spaced = f" {text}".replace(SPACE, " ") if text else ""
+        ids = np.frombuffer(b"".join([known.get(word) or self._remember(word) for word in self.v.words.findall(spaced)]),
+                            dtype="<u4")
+        if "  " in spaced:
             ids = self._join_spaces(ids)
         return np.concatenate([[self.v.begin], ids, [self.v.end]]).astype("<u4")
 
