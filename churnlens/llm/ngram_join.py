@@ -48,7 +48,7 @@ ORDERS = 2
 FREQUENT_SHINGLES = 1 << 17
 HUB_ROUNDS = 2
 _GROUP_SHINGLES = 1_000_000
-_SLICE_BYTES = 1 << 20
+_SLICE_BYTES = 1 << 18
 
 
 def shingle_sets(texts: pa.Array) -> Iterator[tuple[int, list[np.ndarray]]]:
@@ -75,11 +75,11 @@ def _set_key(shingles: np.ndarray) -> int:
     return int(mix(mix(shingles).sum(keepdims=True, dtype=np.uint64), len(shingles))[0].view(np.int64))
 
 
-def _distinct_sets(texts: pa.Array) -> Iterator[dict[int, np.ndarray]]:
-    """Different sets by key, in groups of about a million shingles."""
+def _distinct_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[int, np.ndarray]]:
+    """Different sets of the first column by key, in groups of about a million shingles, however small the batches are."""
     found: dict[int, np.ndarray] = {}
     size = 0
-    for _, sets in shingle_sets(texts):
+    for _, sets in (some for batch in batches for some in shingle_sets(batch.column(0))):
         found.update((_set_key(s), s) for s in sets if len(s))
         size += sum(map(len, sets))
         if size >= _GROUP_SHINGLES:
@@ -136,14 +136,13 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _often_used(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Shingles that three or more different sets of a group hold, with their number."""
-    for batch in batches:
-        for found in _distinct_sets(batch.column(0)):
-            together = np.sort(np.concatenate(list(found.values())))
-            starts = np.flatnonzero(np.concatenate([[True], together[1:] != together[:-1]]))
-            uses = np.diff(np.append(starts, len(together)))
-            some = uses >= 3
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(together[starts[some]].view(np.int64)), pa.array(uses[some])], ["shingle", "uses"])
+    for found in _distinct_sets(batches):
+        together = np.sort(np.concatenate(list(found.values())))
+        starts = np.flatnonzero(np.concatenate([[True], together[1:] != together[:-1]]))
+        uses = np.diff(np.append(starts, len(together)))
+        some = uses >= 3
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(together[starts[some]].view(np.int64)), pa.array(uses[some])], ["shingle", "uses"])
 
 
 def frequent_shingles(texts: DataFrame) -> HashTable:
@@ -156,12 +155,12 @@ def frequent_shingles(texts: DataFrame) -> HashTable:
 def shared_shingles(texts: DataFrame, order: Order, buckets: int) -> DataFrame:
     """(``shingle``, ``key``, ``weight``) for first shingles that sets with different keys share.
 
-    Arrays travel instead of rows: one pair of arrays per batch and bucket.
+    Arrays travel instead of rows: one pair of arrays per group of sets and bucket.
     Among shingles of a bucket that the same sets share, one stands for all; ``weight`` is their number.
     """
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for found in (group for batch in batches for group in _distinct_sets(batch.column(0))):
+        for found in _distinct_sets(batches):
             first = order.first(list(found.values()))
             keys = np.repeat(np.array(list(found), dtype=np.int64), [len(f) for f in first])
             shingles = np.concatenate(first)
@@ -347,16 +346,20 @@ def _still_open(rows: DataFrame) -> DataFrame:
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per document: id, ``n_shingles`` and ``component_id``, the smallest id reachable by links."""
+    spark = docs.sparkSession
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     id_type = docs.schema[id_col].dataType.simpleString()
     texts = rows.select("text")
-    described = settle(rows.mapInArrow(_describe, f"id {id_type}, n_shingles long, key long"))
+    with small_batches(spark):
+        described = settle(rows.mapInArrow(_describe, f"id {id_type}, n_shingles long, key long"))
     classes = settle(described.where("key is not null").groupBy("key").agg(
         F.min("id").alias("id"), F.max("n_shingles").alias("n")))
-    frequent = frequent_shingles(texts)
+    with small_batches(spark):
+        frequent = frequent_shingles(texts)
     orders = [Order(frequent, salt) for salt in range(ORDERS)]
-    buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    met = settle(shared_shingles(texts, orders[0], buckets))
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    with small_batches(spark):
+        met = settle(shared_shingles(texts, orders[0], buckets))
     held = met.groupBy("key").agg(F.sum("weight").alias("held"))
     shared = settle(met.join(classes.where("id is not null").join(held, "key"), "key"))
 
@@ -377,7 +380,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             pairs = pairs.join(tried, pairs.columns, "left_anti")
         pairs = settle(pairs)
         tried = pairs if tried is None else tried.unionByName(pairs)
-        with small_batches(docs.sparkSession, 2000, "16m"):
+        with small_batches(spark, 2000, "16m"):
             compared = settle(compared_pairs(pairs, rows, orders[1:], with_hubs))
         if with_hubs:
             seen = [compared.select(F.col(f"key_{x}").alias("key"), F.col(f"key_{y}").alias("hub"), "changed",
